@@ -123,6 +123,16 @@ def field_as_double(wrapped: Column, name: str) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
+def field_is_numeric(wrapped: Column, name: str) -> Column:
+    """True when the field is a JSON number or a string the lenient reader
+    takes as a number (decimal text or NaN, white space trimmed)."""
+    fv = field(wrapped, name)
+    kind = field_kind(fv)
+    text = _trimmed(F.try_variant_get(fv, "$", "string"))
+    numeric_string = (kind == "STRING") & (text.rlike(NUMERIC_TEXT) | (text == "NaN"))
+    return F.coalesce(is_number(kind) | numeric_string, F.lit(False))
+
+
 def double_as_int(d: Column) -> Column:
     """A double truncated toward zero to a 64-bit integer; NaN gives 0."""
     return F.when(F.isnan(d), F.lit(0)).otherwise(

@@ -30,6 +30,7 @@ def decode_readings(log: DataFrame) -> DataFrame:
     ``type_measuring``, ``date_text`` (field text, see ``field_as_text``),
     ``has_code``, ``has_type``, ``has_measuring``, ``has_date`` (field present,
     even as JSON null), ``measuring_kind`` (JSON type of the measuring field),
+    ``measuring_numeric`` (a number, or a string read as one),
     ``measuring`` (lenient double), ``measuring_int`` (truncated bigint),
     ``date_valid``, ``measured`` (the parsed instant) and ``reason`` (null for
     a valid record).
@@ -48,6 +49,7 @@ def decode_readings(log: DataFrame) -> DataFrame:
         J.field(doc, "measuring").isNotNull().alias("has_measuring"),
         J.field(doc, "date_measuring").isNotNull().alias("has_date"),
         J.field_kind(J.field(doc, "measuring")).alias("measuring_kind"),
+        J.field_is_numeric(doc, "measuring").alias("measuring_numeric"),
         J.field_as_double(doc, "measuring").alias("measuring"),
         J.field_as_int(doc, "measuring").alias("measuring_int"),
     )

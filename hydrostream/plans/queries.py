@@ -189,3 +189,4 @@ def balance_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 def registry_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The registry table from the records that had arrived by ``as_of``."""
     return tables.latest_registry(_as_of(registry_log(spark, tables_dir), as_of))
+
