@@ -24,6 +24,22 @@ def is_valid_instant(text: Column) -> Column:
                       F.lit(False))
 
 
+def whole_seconds(text: Column) -> Column:
+    """The text's first 19 characters parsed strictly, or null."""
+    return _whole_seconds(text)
+
+
+def valid_from(text: Column, secs: Column) -> Column:
+    """``is_valid_instant`` given ``secs = whole_seconds(text)``."""
+    return F.coalesce(text.rlike(ISO_INSTANT) & secs.isNotNull(), F.lit(False))
+
+
+def parse_from(text: Column, secs: Column) -> Column:
+    """``parse_instant`` given ``secs = whole_seconds(text)``."""
+    millis = F.rpad(F.regexp_extract(text, r"[.]([0-9]{1,3})", 1), 3, "0").cast("bigint")
+    return F.when(valid_from(text, secs), F.timestamp_millis(F.unix_millis(secs) + millis))
+
+
 def _whole_seconds(text: Column) -> Column:
     # The strict datetime parser rejects 30 February, hour 24 and second 60.
     return F.try_to_timestamp(F.substring(text, 1, 19),

@@ -101,6 +101,48 @@ def _trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+# The functions below work on columns already extracted once per row: the
+# field variant ``fv``, its ``kind`` (``field_kind``) and its string cast
+# ``as_string`` (``try_variant_get(fv, "$", "string")``).  ``decode`` stages
+# use them so that Catalyst evaluates each extraction once.
+
+def text_from(value: Column, kind: Column, as_string: Column, name: str) -> Column:
+    """Field text from pre-extracted columns; see ``field_as_text``."""
+    raw_number = number_text(value, name)
+    return (
+        F.when((kind == "STRING") | (kind == "BOOLEAN"), as_string)
+        .when(is_number(kind), F.when(raw_number != "", raw_number).otherwise(as_string))
+    )
+
+
+def double_from(fv: Column, kind: Column, as_string: Column) -> Column:
+    """Lenient double from pre-extracted columns; see ``field_as_double``."""
+    text = _trimmed(as_string)
+    from_text = (
+        F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+        .when(text == "NaN", F.lit(float("nan")))
+    )
+    value = (
+        F.when(is_number(kind), F.try_variant_get(fv, "$", "double"))
+        .when(kind == "STRING", from_text)
+        .when(kind == "BOOLEAN", F.when(as_string == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+    )
+    return F.coalesce(value, F.lit(0.0))
+
+
+def numeric_from(kind: Column, as_string: Column) -> Column:
+    """True for a JSON number or a string the lenient reader takes as a number."""
+    text = _trimmed(as_string)
+    numeric_string = (kind == "STRING") & (text.rlike(NUMERIC_TEXT) | (text == "NaN"))
+    return F.coalesce(is_number(kind) | numeric_string, F.lit(False))
+
+
+def int_from(fv: Column, kind: Column, as_double: Column) -> Column:
+    """Truncated bigint from pre-extracted columns; see ``field_as_int``."""
+    exact = F.when(is_number(kind), F.try_variant_get(fv, "$", "bigint"))
+    return F.coalesce(exact, double_as_int(as_double)).cast("bigint")
+
+
 def field_as_double(wrapped: Column, name: str) -> Column:
     """A field read leniently as a double.
 

@@ -35,31 +35,59 @@ def decode_readings(log: DataFrame) -> DataFrame:
     ``date_valid``, ``measured`` (the parsed instant) and ``reason`` (null for
     a valid record).
     """
+    # Each stage extracts values once; the next stage only combines them.
     parsed = log.withColumn("_doc", J.parse_wrapped("value"))
-    doc = F.col("_doc")
-    value = F.col("value")
-    fields = parsed.select(
-        *log.columns,
-        J.is_strict_object(value, doc).alias("is_object"),
-        J.field_as_text(value, doc, "code").alias("code"),
-        J.field_as_text(value, doc, "type_measuring").alias("type_measuring"),
-        J.field_as_text(value, doc, "date_measuring").alias("date_text"),
-        J.field(doc, "code").isNotNull().alias("has_code"),
-        J.field(doc, "type_measuring").isNotNull().alias("has_type"),
-        J.field(doc, "measuring").isNotNull().alias("has_measuring"),
-        J.field(doc, "date_measuring").isNotNull().alias("has_date"),
-        J.field_kind(J.field(doc, "measuring")).alias("measuring_kind"),
-        J.field_is_numeric(doc, "measuring").alias("measuring_numeric"),
-        J.field_as_double(doc, "measuring").alias("measuring"),
-        J.field_as_int(doc, "measuring").alias("measuring_int"),
+    doc, value = F.col("_doc"), F.col("value")
+    names = {"code": "c", "type_measuring": "t", "date_measuring": "d", "measuring": "m"}
+    variants = parsed.select(
+        *log.columns, J.is_strict_object(value, doc).alias("is_object"),
+        *[J.field(doc, n).alias(f"_fv_{s}") for n, s in names.items()])
+    kinds = variants.select(
+        "*",
+        *[J.field_kind(F.col(f"_fv_{s}")).alias(f"_k_{s}") for s in names.values()],
+        *[F.try_variant_get(F.col(f"_fv_{s}"), "$", "string").alias(f"_s_{s}")
+          for s in names.values()])
+
+    def k(s: str) -> F.Column:
+        return F.col(f"_k_{s}")
+
+    def txt(s: str) -> F.Column:
+        return F.col(f"_s_{s}")
+    fields = kinds.select(
+        *log.columns, "is_object", "_fv_m", "_k_m",
+        J.text_from(value, k("c"), txt("c"), "code").alias("code"),
+        J.text_from(value, k("t"), txt("t"), "type_measuring").alias("type_measuring"),
+        J.text_from(value, k("d"), txt("d"), "date_measuring").alias("date_text"),
+        k("c").isNotNull().alias("has_code"),
+        k("t").isNotNull().alias("has_type"),
+        k("m").isNotNull().alias("has_measuring"),
+        k("d").isNotNull().alias("has_date"),
+        k("m").alias("measuring_kind"),
+        J.numeric_from(k("m"), txt("m")).alias("measuring_numeric"),
+        J.double_from(F.col("_fv_m"), k("m"), txt("m")).alias("measuring"),
     )
     date_text = F.col("date_text")
-    with_time = fields.select(
-        "*",
-        instants.is_valid_instant(date_text).alias("date_valid"),
-        instants.parse_instant(date_text).alias("measured"),
+    with_int = fields.select(
+        "*", J.int_from(F.col("_fv_m"), F.col("_k_m"), F.col("measuring")).alias("measuring_int"),
+        instants.whole_seconds(date_text).alias("_secs"))
+    with_time = with_int.select(
+        *[c for c in with_int.columns if c not in ("_fv_m", "_k_m", "_secs")],
+        instants.valid_from(date_text, F.col("_secs")).alias("date_valid"),
+        instants.parse_from(date_text, F.col("_secs")).alias("measured"),
     )
-    return with_time.withColumn("reason", reading_reason())
+    return decode_barrier(with_time.withColumn("reason", reading_reason()))
+
+
+def decode_barrier(df: DataFrame) -> DataFrame:
+    """Emit the decoded columns through a generator.
+
+    A filter on a decoded column would otherwise be pushed below the decode,
+    inlining the whole extraction into the filter: evaluated twice per row,
+    and below any repartition that spreads the scan, i.e. in the scan tasks.
+    Filters on generator output stay above it, so each record is decoded
+    once, where the rows are already spread.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def reading_reason() -> F.Column:
@@ -148,11 +176,11 @@ def parse_registry(log: DataFrame) -> DataFrame:
     """Every registry record with ``decodable`` and the three fields read out."""
     parsed = log.withColumn("_doc", J.parse_wrapped("value"))
     doc, value = F.col("_doc"), F.col("value")
-    return parsed.select(
+    return decode_barrier(parsed.select(
         *log.columns,
         J.is_strict_object(value, doc).alias("decodable"),
         *[registry_field_text(value, doc, f).alias(f) for f in REGISTRY_FIELDS],
-    )
+    ))
 
 
 def registry_reason() -> F.Column:

@@ -66,8 +66,7 @@ def field_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct(F.lit(n).alias("field"), J.field_as_text(value, doc, n).alias("text"),
                      J.field(doc, n).isNotNull().alias("present"))
             for n in names])).alias("_f"))
-    return distinct_records(per_field.select("partition", "seq", "_f.*")) \
-        .dropDuplicates(["partition", "seq", "field"])
+    return distinct_records(per_field.select("partition", "seq", "_f.*"))
 
 
 def field_as_double(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,20 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     after projecting to the columns they need so the shuffle stays narrow.
     """
     reader = spark.read.schema(ENVELOPE) if fmt == "json" else spark.read
-    return to_envelope(reader.format(fmt).load(path))
+    return spread(to_envelope(reader.format(fmt).load(path)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy decoding.
+
+    A log landed as a few large row groups scans in a few tasks, and JSON
+    decoding would run in those alone.  Only then is the scan spread
+    round-robin; a log landed as many files keeps its scan partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -91,10 +104,14 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows with equal (partition, seq) are copies.
 
-    The shuffle is keyed on (partition, seq), which spreads evenly however
-    skewed the record keys are.  Project away unneeded columns first.
+    Copies are equal in every column, so are their projections: a whole-row
+    ``distinct`` over columns that include partition and seq drops exactly
+    the copies.  It plans as a hash aggregate without buffers, and its
+    shuffle hashes whole rows, which spreads evenly however skewed the
+    record keys are.  Project away unneeded columns first.
     """
-    return df.dropDuplicates(["partition", "seq"])
+    assert "partition" in df.columns and "seq" in df.columns
+    return df.distinct()
 
 
 def envelope_columns() -> list[str]:
