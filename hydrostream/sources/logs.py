@@ -59,10 +59,11 @@ def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                     file_name: str | None = None) -> DataFrame:
     """A landed log read as a stream of files, with the envelope schema.
 
-    ``path`` is a folder; ``file_name`` picks one file or glob inside it.
+    ``path`` is a folder, searched recursively, so landing jobs may add a
+    sub-folder per batch; ``file_name`` picks one file or glob inside it.
     On a first start every file already present is read.
     """
-    reader = spark.readStream.schema(ENVELOPE).format(fmt)
+    reader = spark.readStream.schema(ENVELOPE).format(fmt).option("recursiveFileLookup", "true")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
