@@ -105,6 +105,17 @@ def balance_log(measuring_log: DataFrame, segment_rows: int = SEGMENT_ROWS) -> D
                                                F.col("measuring"), F.col("date_measuring")))
 
 
+def hourly_flow_profile(measuring_log: DataFrame) -> DataFrame:
+    """Flow balance per station and UTC hour of measurement, for load curves."""
+    flows = keyed_flow_readings(measuring_log, "measuring_int", "measured")
+    agg = flows.groupBy("key", F.date_trunc("hour", "measured").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("measuring_int").alias("_s"),
+        F.max("measured").alias("_t"))
+    return agg.select(F.col("key").alias("code"), "hour",
+                      F.col("_n").alias("count"), F.col("_s").cast("bigint").alias("measuring"),
+                      instants.format_instant(F.col("_t")).alias("date_measuring"))
+
+
 def daily_flow_balance(measuring_log: DataFrame) -> DataFrame:
     """Flow balance per station and UTC day of measurement."""
     flows = keyed_flow_readings(measuring_log, "measuring_int", "measured")

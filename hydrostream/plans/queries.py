@@ -146,6 +146,10 @@ def daily_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.daily_flow_balance(measuring_log(spark, tables_dir))
 
 
+def hourly_flow_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.hourly_flow_profile(measuring_log(spark, tables_dir))
+
+
 def station_balance_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.station_balance_deduped(measuring_log(spark, tables_dir))
 
