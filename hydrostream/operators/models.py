@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrostream.operators import balances, tables
 from hydrostream.operators.records import decode_readings
+from hydrostream.session import checkpoint_root
 from hydrostream.sources.logs import distinct_records
 
 _DECIMAL_DOT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -33,7 +34,8 @@ def location_clusters(registry_log: DataFrame, k: int | None = None, seed: int =
     reg = tables.latest_registry(registry_log).select(
         "code", "latitude", "longitude",
         _coordinate(F.col("latitude")).alias("_lat"), _coordinate(F.col("longitude")).alias("_lon"))
-    points = reg.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull()).cache()
+    checkpoint_root(reg.sparkSession)
+    points = reg.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull()).checkpoint()
     n = points.count()
     if n == 0:
         return points.select("code", "latitude", "longitude",
