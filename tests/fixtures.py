@@ -1,4 +1,8 @@
-"""Small hand-built logs with the edge cases the operators must handle."""
+"""Small hand-built logs with the edge cases the operators must handle.
+
+All records here are made up for the tests, including the deliberately
+malformed payloads.
+"""
 
 # Measurement records (seq, key, payload); None is a null key or payload.
 READINGS = [

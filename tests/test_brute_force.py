@@ -1,4 +1,4 @@
-"""Operators checked against plain-Python versions on small built logs."""
+"""Operators checked against plain-Python versions on small built logs (made-up records)."""
 
 import datetime as dt
 import random
