@@ -14,7 +14,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrostream.llm.storage import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
+#: A source's row takes about 10 KB; up to so many sources are sent to every task.
+BROADCAST_SOURCES = 1000
 #: A source's documents are laid out by hash, in so many bits' worth of segments.
 SEGMENT_BITS = 10
 MOST_REPEATS = 3.0
@@ -55,13 +59,15 @@ def _place() -> tuple[Column, Column]:
 def plan_sources(documents: DataFrame, schedules) -> DataFrame:
     """One row per source: its size, its target and where its segments begin.
 
-    ``schedules`` maps the source names, in code point order with null last,
+    A document's size is its number of words, or ``size`` where there is no
+    text.  ``schedules`` maps the source names, in code point order with null last,
     to a schedule each.  The driver sees one row per source and segment, so
     the bound is the number of sources a mix names, not that of documents.
     """
     segment, _ = _place()
+    words = F.col("size") if "text" not in documents.columns else word_count()
     rows = documents.groupBy("source", segment.alias("segment")).agg(
-        F.sum(word_count()).alias("size")).groupBy("source").agg(
+        F.sum(words).alias("size")).groupBy("source").agg(
         F.map_from_entries(F.collect_list(F.struct("segment", "size"))).alias("sizes")).collect()
     sizes = {r.source: r.sizes for r in rows}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -78,9 +84,10 @@ def plan_sources(documents: DataFrame, schedules) -> DataFrame:
             knots.append((float(t0), area, float(w0), (w1 - w0) / (t1 - t0)))
             area += (t1 - t0) * (w0 + w1) / 2
         out.append((s, totals[s], targets[s], starts, knots, area))
-    return documents.sparkSession.createDataFrame(
+    sources = documents.sparkSession.createDataFrame(
         out, "source string, source_size long, target double, starts array<long>, "
              "knots array<struct<time double, area double, weight double, slope double>>, area double")
+    return F.broadcast(sources) if len(out) <= BROADCAST_SOURCES else sources
 
 
 def training_plan(documents: DataFrame, schedules) -> DataFrame:
@@ -123,8 +130,8 @@ def mixing_report(documents: DataFrame, schedules) -> DataFrame:
     ``taken`` is the number of words the mix takes from the document, copies
     counted.  Documents left out come last.
     """
-    return training_plan(documents.select("doc_id", "source", "text"), schedules).select(
-        "doc_id", word_count().alias("size"), "source_size", "target", "positions").withColumn(
+    sizes = saved(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+    return training_plan(sizes, schedules).drop("source").withColumn(
         "taken", F.col("size") * F.size("positions")).orderBy(
         F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostream.llm import mixing, near_duplicates, quality
+from hydrostream.llm import mixing, near_duplicates, packing, quality, token_files
+from hydrostream.llm.tokens import default_tokenizer
+from hydrostream.session import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,6 +21,19 @@ def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mixing_report(_table(spark, tables_dir, "documents"), mixing.falling_and_rising)
 
 
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document in freshly written token files."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer())
+    return token_files.read_token_files(spark, path, digests=True)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), default_tokenizer(), 2048)
+    return packing.packed(pieces, 2048)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts, likelihood-ratio score and verdict of each document."""
     documents = _table(spark, tables_dir, "documents")
