@@ -110,17 +110,61 @@ def _positions(column: str):
     return F.regexp_extract_all(F.hex(column), F.lit("(.{4})"), F.lit(1))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(texts.join(ids, "doc_id", "left_semi").mapInArrow(
-        _sets(length), "doc_id long, shingles array<long>"), "shingle-sets")
     both = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b").where(
         100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the most central ones it meets.
+
+    Central documents meet the most others, as the original of many edited
+    copies does, so a comparison with them links most of a large group.  Every
+    document gets two partners at most, those it meets under most keys.
+    """
+    central = F.max(F.struct("reach", (-F.col("doc_id")).alias("least"))).over(Window.partitionBy("key"))
+    met = members.withColumn("partner", -central["least"]).where("partner != doc_id").groupBy(
+        "doc_id", "partner").count()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "partner"))
+    return met.withColumn("place", place).where("place <= 2").select(
+        F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
+
+
+def open_pairs(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that meet across components and may still be linked.
+
+    A shingle that no other of these documents has cannot be common to a pair.
+    What is left of a set bounds every intersection, and rules out the heavily
+    edited members of a large group at once.  Other pairs are left out only if
+    their signatures lie outside the radius.
+    """
+    split = members.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    found = saved(members.join(split.select("key"), "key", "left_semi"), "open-members")
+    shingles = sets.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("holders")).where(
+        "holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    found = found.join(signatures, "doc_id").join(shared, "doc_id", "left").withColumn(
+        "common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).where(
+        100 * F.col("common") >= percent * F.col("n_shingles"))
+    found = saved(found.select("key", "doc_id", "component", "n_shingles", "common",
+                               _positions("signature").alias("signature")), "open-members")
+    a, b = (found.select("key", *(F.col(c).alias(f"{c}_{side}") for c in found.columns[1:]))
+            for side in "ab")
+    differing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x != y).cast("int")),
+                            F.lit(0), lambda n, x: n + x)
+    common = F.least("common_a", "common_b")
+    return a.join(b, "key").where(
+        (F.col("component_a") < F.col("component_b"))
+        & (100 * common >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - common))
+        & (differing <= RADIUS)).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
@@ -132,55 +176,32 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,
     has an empty set and is linked with nothing.
 
     Copies with equal sets are reduced to one document first, so a large group
-    of copies costs one row from then on.  Where many documents meet under a
-    key, each is first compared with the two that stand before it and at the
-    front; only documents still in different components are then compared
-    with one another, so no group is expanded into all of its pairs.
+    of copies costs one row from then on.  Where many documents meet, they are
+    first compared with the most central ones; only documents that are then
+    still in different components are compared with one another, so a group of
+    linked documents is never expanded into its pairs.
     """
     texts = documents.select("doc_id", "text")
     features = saved(texts.mapInArrow(
         _features(shingle_words), "doc_id long, n_shingles long, digest binary, signature binary"),
         "signatures")
-    classes = features.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"))
-    classes = saved(classes, "equal-sets")
-
-    keys = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "signature")
-    per_key = Window.partitionBy("key")
-    members = saved(
-        keys.mapInArrow(_keys, "doc_id long, key long")
-        .withColumn("front", F.min("doc_id").over(per_key))
-        .withColumn("before", F.lag("doc_id").over(per_key.orderBy("doc_id")))
-        .withColumn("last", F.max("doc_id").over(per_key))
-        .where("front < last").drop("last"), "members")
-
-    def nearest(other: str) -> DataFrame:
-        """Each document with the one it meets most often."""
-        met = members.where(F.col(other) < F.col("doc_id")).groupBy("doc_id", other).count()
-        return met.groupBy("doc_id").agg(
-            F.max_by(other, F.struct("count", -F.col(other))).alias("a")).select("a", F.col("doc_id").alias("b"))
-
-    first = saved(confirmed(nearest("front").union(nearest("before")).distinct(), texts,
-                            shingle_words, percent), "first-links")
-    groups = saved(connected_components(first), "first-groups")
-
-    placed = members.select("key", "doc_id").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = placed.groupBy("key").agg(
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = placed.join(open_keys.select("key"), "key", "left_semi").join(
-        keys.select("doc_id", _positions("signature").alias("signature")), "doc_id")
-    placed = saved(placed, "open-members")
-    differing = F.aggregate(
-        F.zip_with("sa", "sb", lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, x: n + x)
-    apart = placed.select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"),
-                          F.col("signature").alias("sa")).join(
-        placed.select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"),
-                      F.col("signature").alias("sb")), "key").where(
-        (F.col("ca") < F.col("cb")) & (differing <= RADIUS)).select("a", "b").distinct()
-    rest = confirmed(saved(apart, "open-pairs"), texts, shingle_words, percent)
-    groups = connected_components(first.union(rest))
+    classes = saved(features.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")), "equal-sets")
+    signatures = classes.withColumnRenamed("first_id", "doc_id")
+
+    members = saved(signatures.select("doc_id", "signature").mapInArrow(
+        _keys, "doc_id long, key long").withColumn(
+        "met", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("met > 1"), "members")
+    reach = members.groupBy("doc_id").agg(F.sum("met").alias("reach"))
+    sets = saved(texts.join(reach, "doc_id", "left_semi").mapInArrow(
+        _sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
+    members = saved(members.join(reach, "doc_id").drop("met"), "reaching-members")
+
+    links = saved(confirmed(central_pairs(members), sets, percent), "links")
+    placed = members.join(connected_components(links).withColumnRenamed("node", "doc_id"),
+                          "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rest = saved(open_pairs(placed, signatures, sets, percent), "open-pairs")
+    groups = connected_components(links.union(confirmed(rest, sets, percent)))
 
     classes = classes.join(groups, classes.first_id == groups.node, "left").select(
         "digest", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostream.llm import mixing, near_duplicates, packing, quality, token_files
+from hydrostream.llm import mixing, near_duplicates, packing, quality, repeated_text, token_files
 from hydrostream.llm.tokens import default_tokenizer
 from hydrostream.session import work_dir
 
@@ -34,6 +34,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed(pieces, 2048)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without passages that occur elsewhere."""
+    return repeated_text.removal_report(_table(spark, tables_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts, likelihood-ratio score and verdict of each document."""
     documents = _table(spark, tables_dir, "documents")
