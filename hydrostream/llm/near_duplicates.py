@@ -208,3 +208,10 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,
     return features.drop("signature").join(classes, ["digest", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
+    """The documents, all columns kept, with one of each near-duplicate group."""
+    dropped = near_duplicates(documents, **options).where("not kept").select(
+        F.col("doc_id").alias("_dropped"))
+    return documents.join(dropped, documents.doc_id == dropped["_dropped"], "left_anti")

@@ -6,8 +6,10 @@ Each function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hydrostream.llm import mixing, near_duplicates, packing, quality, repeated_text, token_files
+from hydrostream.llm import (chunks, licenses, mixing, near_duplicates, neighbours, packing, quality,
+                             repeated_text, token_files)
 from hydrostream.llm.tokens import default_tokenizer
 from hydrostream.session import work_dir
 
@@ -21,6 +23,22 @@ def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mixing_report(_table(spark, tables_dir, "documents"), mixing.falling_and_rising)
 
 
+def repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of each document whose chunks occur in an earlier place."""
+    return chunks.repeated_spans(_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices found in each document."""
+    return licenses.license_report(_table(spark, tables_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vec_id."""
+    return neighbours.nearest_neighbours(
+        _table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of each document in freshly written token files."""
     path = work_dir(spark, "token-files")

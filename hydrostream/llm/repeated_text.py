@@ -34,23 +34,12 @@ CELLS = (LENGTH - CELL + 1) // CELL
 BATCH_BYTES = 4 << 20
 
 
-def _least(keys: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every run of ``width`` values, by minima from block edges."""
-    n = len(keys) - width + 1
-    blocks = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[:len(keys)] = keys
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
-
-
 def snippets(data: np.ndarray, hasher: W.SpanHasher):
     """(first window, last window, anchor place, anchor) of a text's snippets."""
     starts = np.arange(len(data) - GRAM + 1)
     grams = hasher(starts, starts + GRAM)
     # Order by 36 bits of the hash, then by place.
-    least = _least((grams >> np.uint64(28) << np.uint64(28)) | starts.astype(np.uint64), LENGTH - GRAM + 1)
+    least = W.running_least((grams >> np.uint64(28) << np.uint64(28)) | starts.astype(np.uint64), LENGTH - GRAM + 1)
     anchors = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     return first, np.append(first[1:], len(anchors)) - 1, anchors[first], grams[anchors[first]]

@@ -80,6 +80,17 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def running_least(keys: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every run of ``width`` values, by minima from block edges."""
+    n = len(keys) - width + 1
+    blocks = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[:len(keys)] = keys
+    blocks = blocks.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its document offsets (int64)."""
     if isinstance(column, pa.ChunkedArray):
