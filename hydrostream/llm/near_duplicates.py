@@ -34,6 +34,9 @@ CHUNKS = np.array_split(np.arange(POSITIONS), (RADIUS + 2) // 2)
 _RANDOM = np.random.default_rng(20260301)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, POSITIONS, np.uint32)
 _FACTORS = _RANDOM.integers(0, 1 << 31, POSITIONS, np.uint32) * np.uint32(2) + np.uint32(1)
+LONG_BITS = 2048
+_LONG_SHIFTS = _RANDOM.integers(0, 1 << 32, (LONG_BITS // 128, 128), np.uint32)
+_LONG_FACTORS = _RANDOM.integers(0, 1 << 31, (LONG_BITS // 128, 128), np.uint32) * np.uint32(2) + np.uint32(1)
 _SALTS = _RANDOM.integers(0, 1 << 63, (2, POSITIONS), np.int64).astype(np.uint64)
 
 
@@ -105,9 +108,26 @@ def _sets(length: int):
     return run
 
 
-def _positions(column: str):
-    """A binary signature as an array of 4-letter hex positions."""
-    return F.regexp_extract_all(F.hex(column), F.lit("(.{4})"), F.lit(1))
+def long_signature(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the least value of each of 2048 hash functions, as 32 integers."""
+    low = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.concatenate([((low ^ shifts[:, None]) * factors[:, None]).min(axis=1)
+                            for shifts, factors in zip(_LONG_SHIFTS, _LONG_FACTORS)])
+    return np.packbits(least & np.uint32(1) == 1).view(np.int64)
+
+
+def _long_signatures(batches):
+    for batch in batches:
+        found = [long_signature(np.array(s, np.int64).view(np.uint64)).tolist()
+                 for s in batch["shingles"].to_numpy(zero_copy_only=False)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "signature"])
+
+
+def long_radius(percent: int) -> int:
+    """Differing bits that a pair at the similarity exceeds once in 30,000 times."""
+    share = (1 - percent / 100) / 2
+    return int(LONG_BITS * share + 4 * (LONG_BITS * share * (1 - share)) ** 0.5)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,30 +159,34 @@ def open_pairs(members: DataFrame, signatures: DataFrame, sets: DataFrame, perce
     A shingle that no other of these documents has cannot be common to a pair.
     What is left of a set bounds every intersection, and rules out the heavily
     edited members of a large group at once.  Other pairs are left out only if
-    their signatures lie outside the radius.
+    longer signatures lie too far apart for the similarity.
     """
     split = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     found = saved(members.join(split.select("key"), "key", "left_semi"), "open-members")
     shingles = sets.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(
+    own = shingles.groupBy("shingle").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("holders")).where(
         "holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    found = found.join(signatures, "doc_id").join(shared, "doc_id", "left").withColumn(
+    able = saved(found.select("doc_id", "component").distinct().join(
+        signatures.select("doc_id", "n_shingles"), "doc_id").join(own, "doc_id", "left").withColumn(
         "common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).where(
-        100 * F.col("common") >= percent * F.col("n_shingles"))
-    found = saved(found.select("key", "doc_id", "component", "n_shingles", "common",
-                               _positions("signature").alias("signature")), "open-members")
-    a, b = (found.select("key", *(F.col(c).alias(f"{c}_{side}") for c in found.columns[1:]))
+        100 * F.col("common") >= percent * F.col("n_shingles")), "able-documents")
+    long = sets.join(able.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        _long_signatures, "doc_id long, signature array<long>")
+    found = saved(found.select("key", "doc_id").join(able.drop("own").join(long, "doc_id"), "doc_id"),
+                  "able-members")
+    a, b = (found.select("key", *(F.col(c).alias(f"{c}_{side}") for c in found.columns if c != "key"))
             for side in "ab")
-    differing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x != y).cast("int")),
+    differing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda n, x: n + x)
     common = F.least("common_a", "common_b")
     return a.join(b, "key").where(
         (F.col("component_a") < F.col("component_b"))
         & (100 * common >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - common))
-        & (differing <= RADIUS)).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+        & (differing <= long_radius(percent))).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,

@@ -28,6 +28,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _no_wide_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely no white space beyond ASCII."""
+    third = data[np.maximum(ends - 3, 0)]
+    return (data[np.maximum(ends - 2, 0)] != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words with their leading white space begin, document starts included.
 
@@ -37,8 +43,8 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     space = W.SPACES[data]
     cut = np.zeros(len(data), bool)
     cut[1:] = space[1:] & ~space[:-1]
-    cut[2:] &= data[:-2] != 0xC2
-    cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    places = np.flatnonzero(cut)
+    cut[places] = _no_wide_space(data, places)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -57,6 +63,10 @@ class TextEncoder:
         self.by_word = (kind.get("normalizer") is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space")
                         and not any(t["lstrip"] or t["rstrip"] for t in kind["added_tokens"]))
+        # A byte-level vocabulary has one letter per byte.
+        words = self.tokenizer.get_vocab()
+        self.sizes = np.ones(max(words.values()) + 1, np.int64)
+        self.sizes[list(words.values())] = [len(w) for w in words]
         self._forget()
 
     def _forget(self) -> None:
@@ -66,20 +76,39 @@ class TextEncoder:
         self.starts, self.n_slots = np.zeros(1 << 16, np.int64), 1
         self.starts[1] = 1
 
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        for first in range(0, len(texts), 4096):
-            for found in self.tokenizer.encode_batch(texts[first:first + 4096], add_special_tokens=False):
-                ids = found.ids
-                if self.n_ids + len(ids) > len(self.ids):
-                    self.ids = np.resize(self.ids, 2 * self.n_ids + len(ids))
-                if self.n_slots + 2 > len(self.starts):
-                    self.starts = np.resize(self.starts, 2 * len(self.starts))
-                self.ids[self.n_ids:self.n_ids + len(ids)] = ids
-                self.n_ids += len(ids)
-                self.n_slots += 1
-                self.starts[self.n_slots] = self.n_ids
-        first = self.n_slots - len(keys)
-        self.slots.update(zip(keys, range(first, self.n_slots)))
+    def _ids_of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after another, and how many each has.
+
+        Words are encoded as one text.  Every id stands for a fixed number of
+        bytes, which tells where a word's ids end.
+        """
+        ids = np.array(self.tokenizer.encode(b"".join(texts).decode(), add_special_tokens=False).ids, np.uint32)
+        reached = np.cumsum(self.sizes[ids])
+        wanted = np.cumsum([len(t) for t in texts])
+        ends = np.searchsorted(reached, wanted)
+        if len(texts) == 1:
+            return ids, np.array([len(ids)])
+        if ends[-1] >= len(ids) or (reached[ends] != wanted).any():
+            found = [self._ids_of([t])[0] for t in texts]
+            return np.concatenate(found), np.array([len(f) for f in found])
+        return ids, np.diff(ends + 1, prepend=0)
+
+    def _learn(self, keys: list[int], texts: list[bytes], joinable: np.ndarray) -> None:
+        order = np.argsort(~joinable, kind="stable").tolist()
+        n = int(joinable.sum())
+        groups = [order[k:min(k + 4096, n)] for k in range(0, n, 4096)] + [[k] for k in order[n:]]
+        found = [self._ids_of([texts[k] for k in group]) for group in groups]
+        if not found:
+            return
+        ids, counts = (np.concatenate(x) for x in zip(*found))
+        while self.n_ids + len(ids) > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * len(self.ids))
+        while self.n_slots + len(counts) + 1 > len(self.starts):
+            self.starts = np.resize(self.starts, 2 * len(self.starts))
+        self.ids[self.n_ids:self.n_ids + len(ids)] = ids
+        self.starts[self.n_slots + 1:self.n_slots + 1 + len(counts)] = self.n_ids + np.cumsum(counts)
+        self.slots.update(zip([keys[k] for k in order], range(self.n_slots, self.n_slots + len(counts))))
+        self.n_ids, self.n_slots = self.n_ids + len(ids), self.n_slots + len(counts)
 
     def encode(self, column: pa.Array):
         """(ids, bounds) of consecutive rows: row r owns ids[bounds[r]:bounds[r + 1]]."""
@@ -99,8 +128,10 @@ class TextEncoder:
             keys = keys.tolist()
             new = [k for k, key in enumerate(keys) if key not in self.slots]
             raw = data.tobytes()
-            self._learn([keys[k] for k in new],
-                        [raw[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
+            first, last = starts[where[new]], ends[where[new]]
+            # Words that begin with white space, and don't end with any, can stand in one text.
+            joinable = W.SPACES[data[first]] & ~W.SPACES[data[last - 1]] & _no_wide_space(data, last)
+            self._learn([keys[k] for k in new], [raw[a:b] for a, b in zip(first.tolist(), last.tolist())], joinable)
             slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[place]
             owned = np.searchsorted(starts, offsets[1:])
             slots = np.insert(slots, owned, 0)
