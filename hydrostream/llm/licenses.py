@@ -99,7 +99,7 @@ def license_report(documents: DataFrame) -> DataFrame:
     spans = diagonals.withColumn("_new", apart.cast("int")).withColumn("span", F.sum("_new").over(near)).groupBy(
         "doc_id", "template", "label", "phrase", "pairs", "span").agg(
         F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
-    covered = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    covered = F.when(F.col("pairs") > 0, F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))).otherwise(0.0)
     spans = spans.withColumn("covered", covered)
     base = F.col("phrase") & (F.col("votes") == F.col("pairs"))
     named = base | (~F.col("phrase") & (F.col("covered") >= LEAST_COVERED))
