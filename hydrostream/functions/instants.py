@@ -13,16 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?Z\z"
 
 EPOCH_TEXT = "1970-01-01T00:00:00Z"
 
 
-def is_valid_instant(text: Column) -> Column:
-    """True when ``text`` is a strict instant naming a real time."""
-    return F.coalesce(text.rlike(ISO_INSTANT) & _whole_seconds(text).isNotNull(),
-                      F.lit(False))
-
 
 def whole_seconds(text: Column) -> Column:
     """The text's first 19 characters parsed strictly, or null."""
@@ -30,12 +25,12 @@ def whole_seconds(text: Column) -> Column:
 
 
 def valid_from(text: Column, secs: Column) -> Column:
-    """``is_valid_instant`` given ``secs = whole_seconds(text)``."""
+    """Whether ``text`` is a strict instant naming a real time, given ``secs = whole_seconds(text)``."""
     return F.coalesce(text.rlike(ISO_INSTANT) & secs.isNotNull(), F.lit(False))
 
 
 def parse_from(text: Column, secs: Column) -> Column:
-    """``parse_instant`` given ``secs = whole_seconds(text)``."""
+    """The instant cut to milliseconds, null when not valid, given ``secs = whole_seconds(text)``."""
     millis = F.rpad(F.regexp_extract(text, r"[.]([0-9]{1,3})", 1), 3, "0").cast("bigint")
     return F.when(valid_from(text, secs), F.timestamp_millis(F.unix_millis(secs) + millis))
 
@@ -46,12 +41,6 @@ def _whole_seconds(text: Column) -> Column:
                               F.lit("yyyy-MM-dd'T'HH:mm:ss"))
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant ``text`` names, cut to milliseconds; null when not valid."""
-    millis = F.rpad(F.regexp_extract(text, r"[.]([0-9]{1,3})", 1), 3, "0").cast("bigint")
-    parsed = F.timestamp_millis(F.unix_millis(_whole_seconds(text)) + millis)
-    return F.when(is_valid_instant(text), parsed)
-
 
 def format_instant(ts: Column) -> Column:
     """ISO-8601 UTC text with three fraction digits, none when they are zero."""

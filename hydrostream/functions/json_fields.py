@@ -10,9 +10,8 @@ and fields are read from it by name.  Two details need care:
   parsing it as the value of an object field, only when the payload holds a
   ``]`` at all.
 * A variant keeps numbers as typed values, so ``1.27560`` would come back as
-  ``1.2756``.  Where the text of a number is wanted as written, it is taken
-  from the payload itself with a regular expression anchored on the field
-  name.
+  ``1.2756``.  Where the text of a number is wanted as written, numbers are
+  put in quotes before the payload is parsed.
 """
 
 from __future__ import annotations
@@ -72,10 +71,19 @@ def is_number(kind: Column) -> Column:
     return F.coalesce(kind.rlike(_NUMBER_KINDS), F.lit(False))
 
 
+# A JSON string with the colon that may follow it, and the number after that.
+_NAMED_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:?\s*+)(-?[0-9][0-9.eE+-]*+)?'
+
+
 def number_text(value: Column | str, name: str) -> Column:
-    """The text of a numeric field exactly as written in the payload."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(_col(value), pattern, 1)
+    """The text of a top-level numeric field exactly as written in the payload.
+
+    Every number that follows a field name is put in quotes before parsing,
+    so that the parser keeps its text and finds the field at its own level.
+    """
+    marked = F.regexp_replace(_col(value), _NAMED_NUMBER, "$1\u0001$2\u0001")
+    quoted = F.translate(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')
+    return F.try_variant_get(parse_wrapped(quoted), f"$[0].{name}", "string")
 
 
 def field_as_text(value: Column | str, wrapped: Column, name: str) -> Column:
@@ -92,8 +100,7 @@ def field_as_text(value: Column | str, wrapped: Column, name: str) -> Column:
         F.when(kind == "STRING", F.try_variant_get(fv, "$", "string"))
         .when(kind == "BOOLEAN", F.try_variant_get(fv, "$", "string"))
         .when(is_number(kind),
-              F.when(raw_number != "", raw_number)
-              .otherwise(F.try_variant_get(fv, "$", "string")))
+              F.coalesce(raw_number, F.try_variant_get(fv, "$", "string")))
     )
 
 
@@ -111,12 +118,12 @@ def text_from(value: Column, kind: Column, as_string: Column, name: str) -> Colu
     raw_number = number_text(value, name)
     return (
         F.when((kind == "STRING") | (kind == "BOOLEAN"), as_string)
-        .when(is_number(kind), F.when(raw_number != "", raw_number).otherwise(as_string))
+        .when(is_number(kind), F.coalesce(raw_number, as_string))
     )
 
 
 def double_from(fv: Column, kind: Column, as_string: Column) -> Column:
-    """Lenient double from pre-extracted columns; see ``field_as_double``."""
+    """Lenient double from pre-extracted columns."""
     text = _trimmed(as_string)
     from_text = (
         F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
@@ -138,56 +145,14 @@ def numeric_from(kind: Column, as_string: Column) -> Column:
 
 
 def int_from(fv: Column, kind: Column, as_double: Column) -> Column:
-    """Truncated bigint from pre-extracted columns; see ``field_as_int``."""
+    """Truncated bigint from pre-extracted columns."""
     exact = F.when(is_number(kind), F.try_variant_get(fv, "$", "bigint"))
     return F.coalesce(exact, double_as_int(as_double)).cast("bigint")
 
 
-def field_as_double(wrapped: Column, name: str) -> Column:
-    """A field read leniently as a double.
-
-    Numbers give their value; strings holding a decimal number (or NaN) give
-    that value; true and false give 1.0 and 0.0; anything else gives 0.0.
-    """
-    fv = field(wrapped, name)
-    kind = field_kind(fv)
-    text = _trimmed(F.try_variant_get(fv, "$", "string"))
-    from_text = (
-        F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
-        .when(text == "NaN", F.lit(float("nan")))
-    )
-    value = (
-        F.when(is_number(kind), F.try_variant_get(fv, "$", "double"))
-        .when(kind == "STRING", from_text)
-        .when(kind == "BOOLEAN",
-              F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-    )
-    return F.coalesce(value, F.lit(0.0))
-
-
-def field_is_numeric(wrapped: Column, name: str) -> Column:
-    """True when the field is a JSON number or a string the lenient reader
-    takes as a number (decimal text or NaN, white space trimmed)."""
-    fv = field(wrapped, name)
-    kind = field_kind(fv)
-    text = _trimmed(F.try_variant_get(fv, "$", "string"))
-    numeric_string = (kind == "STRING") & (text.rlike(NUMERIC_TEXT) | (text == "NaN"))
-    return F.coalesce(is_number(kind) | numeric_string, F.lit(False))
 
 
 def double_as_int(d: Column) -> Column:
     """A double truncated toward zero to a 64-bit integer; NaN gives 0."""
     return F.when(F.isnan(d), F.lit(0)).otherwise(
         F.coalesce(d.try_cast("bigint"), F.lit(0))).cast("bigint")
-
-
-def field_as_int(wrapped: Column, name: str) -> Column:
-    """A field read as ``field_as_double`` and truncated toward zero.
-
-    Integer numbers are taken whole, without a detour through double, so
-    values beyond 2^53 keep every digit.
-    """
-    fv = field(wrapped, name)
-    kind = field_kind(fv)
-    exact = F.when(is_number(kind), F.try_variant_get(fv, "$", "bigint"))
-    return F.coalesce(exact, double_as_int(field_as_double(wrapped, name))).cast("bigint")

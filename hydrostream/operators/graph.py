@@ -3,8 +3,7 @@
 Codes and coordinate pairs form a bipartite graph: a code is linked to every
 (latitude, longitude) text pair any of its registry records carries.  Codes
 sharing a pair are aliases, transitively.  Groups are the connected
-components, found by min-label propagation: each pair takes the least label
-of its codes, each code the least label of its pairs, until nothing changes.
+components, over any number of links.
 Edges stay linear in the number of records; no pairs of codes are formed,
 so a location shared by many codes costs no more than its records.
 """
@@ -14,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrostream.operators.components import connected_components
 from hydrostream.operators.records import parse_registry
 
-MAX_ITERATIONS = 64
-
 
 def location_edges(registry_log: DataFrame) -> DataFrame:
     """Distinct (code, place) edges; place is the exact coordinate text pair."""
@@ -27,27 +25,17 @@ def location_edges(registry_log: DataFrame) -> DataFrame:
     return decoded.select("code", F.struct("latitude", "longitude").alias("place")).distinct()
 
 
-def connected_codes(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def connected_codes(edges: DataFrame) -> DataFrame:
     """(code, group_code) for every code, group_code the least code of its component.
 
-    Each round is two keyed aggregations and a join; lineage is cut with a
-    reliable checkpoint every round so a lost executor recomputes one round,
-    not the whole loop.
+    Codes and places are told apart by their first letter.
     """
-    labels = edges.select("code").distinct().withColumn("label", F.col("code"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        place_label = edges.join(labels, "code").groupBy("place").agg(
-            F.min("label").alias("plabel"))
-        new_labels = edges.join(place_label, "place").groupBy("code").agg(
-            F.min("plabel").alias("label"))
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), "code") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select("code", F.col("label").alias("group_code"))
+    found = connected_components(edges.select(
+        F.concat(F.lit("c"), "code").alias("a"), F.concat(F.lit("p"), F.to_json("place")).alias("b")))
+    codes = found.where(F.col("node").startswith("c")).select(
+        F.substring("node", 2, 2**31 - 1).alias("code"), "component")
+    least = codes.groupBy("component").agg(F.min("code").alias("group_code"))
+    return codes.join(least, "component").select("code", "group_code")
 
 
 def shared_location_groups(registry_log: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostream.operators import balances, tables
-from hydrostream.operators.records import decode_readings
+from hydrostream.operators.records import decode_readings, keyed_flow_readings
 from hydrostream.session import checkpoint_root
 from hydrostream.sources.logs import distinct_records
 
@@ -28,8 +28,9 @@ def _coordinate(text: F.Column) -> F.Column:
 def location_clusters(registry_log: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
     """Maintenance zones: k-means over the current coordinates of registered stations.
 
-    Stations whose coordinates do not parse get no zone.  With ``k`` unset it
-    is about sqrt(stations / 2).  The model trains on one row per station.
+    Stations whose coordinates do not parse have a null zone.  With ``k`` unset
+    it is about sqrt(stations / 2), and 2 at least; a single located station is
+    a zone of its own.  The model trains on one row per station.
     """
     reg = tables.latest_registry(registry_log).select(
         "code", "latitude", "longitude",
@@ -37,12 +38,13 @@ def location_clusters(registry_log: DataFrame, k: int | None = None, seed: int =
     checkpoint_root(reg.sparkSession)
     points = reg.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull()).checkpoint()
     n = points.count()
-    if n == 0:
-        return points.select("code", "latitude", "longitude",
-                             F.lit(None).cast("int").alias("zone"),
-                             F.lit(None).cast("double").alias("zone_lat"),
-                             F.lit(None).cast("double").alias("zone_lon"))
-    k = k or max(1, min(n, round((n / 2) ** 0.5)))
+    unplaced = reg.where(F.col("_lat").isNull() | F.col("_lon").isNull()).select(
+        "code", "latitude", "longitude", F.lit(None).cast("int").alias("zone"),
+        F.lit(None).cast("double").alias("zone_lat"), F.lit(None).cast("double").alias("zone_lon"))
+    if n < 2:
+        return unplaced.union(points.select(
+            "code", "latitude", "longitude", F.lit(0).alias("zone"), "_lat", "_lon"))
+    k = max(2, k or round((n / 2) ** 0.5))
     features = VectorAssembler(inputCols=["_lat", "_lon"], outputCol="_features").transform(points)
     model = KMeans(k=min(k, n), seed=seed, featuresCol="_features",
                    predictionCol="zone").fit(features)
@@ -55,30 +57,37 @@ def location_clusters(registry_log: DataFrame, k: int | None = None, seed: int =
                                                 F.col("zone").cast("int"))
     # One row per zone: bounded by k, so a broadcast is safe.
     return assigned.join(F.broadcast(center_df), "zone").select(
-        "code", "latitude", "longitude", "zone", "zone_lat", "zone_lon")
+        "code", "latitude", "longitude", "zone", "zone_lat", "zone_lon").union(unplaced)
 
 
 def daily_series(measuring_log: DataFrame) -> DataFrame:
     """Daily truncated flow totals per station, with 0 for silent days between
-    its first and last day."""
-    daily = balances.daily_flow_balance(measuring_log).select("code", "day", "measuring")
+    its first and last day.
+
+    A station's series starts no earlier than the day its first flow reading
+    arrived, so that a reset clock cannot stretch it.
+    """
+    began = keyed_flow_readings(measuring_log, "arrival").groupBy(F.col("key").alias("code")).agg(
+        F.to_date(F.min("arrival")).alias("_began"))
+    daily = balances.daily_flow_balance(measuring_log).select("code", "day", "measuring").join(
+        began, "code").where(F.col("day") >= F.col("_began")).drop("_began")
     span = daily.groupBy("code").agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
     days = span.select("code", F.explode(F.sequence("_d0", "_d1")).alias("day"))
     return days.join(daily, ["code", "day"], "left").select(
         "code", "day", F.coalesce("measuring", F.lit(0)).cast("bigint").alias("measuring"))
 
 
-def forecast_from_series(series: DataFrame, window_days: int = 14) -> DataFrame:
-    """Next-day forecast per station from a linear trend over its last days.
+def forecast_from_series(series: DataFrame, window_days: int | None = None) -> DataFrame:
+    """Next-day forecast per station from a linear trend over all its days.
 
-    Fits total = a + b * day_index over the last ``window_days`` days by
-    least squares (falling back to the mean when a single day is known).
+    ``window_days`` limits it to the latest ones.  Fits
+    total = a + b * day_index by least squares (falling back to the mean when a single day is known).
     """
-    last = Window.partitionBy("code").orderBy(F.col("day").desc())
-    recent = series.withColumn("_age", F.row_number().over(last) - 1) \
-        .where(F.col("_age") < window_days)
+    if window_days:
+        last = series.groupBy("code").agg(F.max("day").alias("_last"))
+        series = series.join(last, "code").where(F.datediff("_last", "day") < window_days)
     x = F.datediff("day", F.to_date(F.lit("1970-01-01"))).cast("double")
-    fit = recent.groupBy("code").agg(
+    fit = series.groupBy("code").agg(
         F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days_used"),
         F.avg("measuring").alias("mean_daily"),
         F.regr_slope(F.col("measuring").cast("double"), x).alias("_b"),
@@ -92,18 +101,21 @@ def forecast_from_series(series: DataFrame, window_days: int = 14) -> DataFrame:
         "days_used", "mean_daily", F.coalesce(F.col("_b"), F.lit(0.0)).alias("trend_per_day"))
 
 
-def flow_forecast(measuring_log: DataFrame, window_days: int = 14) -> DataFrame:
+def flow_forecast(measuring_log: DataFrame) -> DataFrame:
     """Each station's forecast truncated flow total for the day after its last."""
-    return forecast_from_series(daily_series(measuring_log), window_days)
+    return forecast_from_series(daily_series(measuring_log))
 
 
-def reading_anomaly_model(measuring_log: DataFrame, train_until: str = "2026-03-22T00:00:00Z",
+def reading_anomaly_model(measuring_log: DataFrame, train_until: str | None = None,
                           threshold: float = 4.0) -> DataFrame:
     """Score readings that arrive after ``train_until`` against a model of earlier ones.
 
+    Unset, it is seven days before the newest arrival.
+
     The model holds, per station key and exact type, the mean and standard
     deviation of the finite values (mergeable moments), with the type's
-    overall moments as a fallback for stations new to a type.  The score is
+    overall moments where the station's own values do not vary or are too few
+    to tell.  The score is
     the absolute z-score; ``is_anomaly`` marks scores above ``threshold``.
     """
     decoded = decode_readings(measuring_log)
@@ -111,18 +123,22 @@ def reading_anomaly_model(measuring_log: DataFrame, train_until: str = "2026-03-
         F.col("reason").isNull() & F.col("measuring_numeric") & ~F.isnan("measuring")
         & (F.abs(F.col("measuring")) != F.lit(float("inf")))
     ).select("partition", "seq", "key", "type_measuring", "measuring", "arrival"))
-    cut = F.to_timestamp(F.lit(train_until))
+    if train_until is None:
+        newest = measuring_log.agg(F.max("arrival")).first()[0]
+        cut = F.lit(newest) - F.expr("INTERVAL 7 DAYS")
+    else:
+        cut = F.to_timestamp(F.lit(train_until))
     train = rows.where(F.col("arrival") < cut)
     score_rows = rows.where(F.col("arrival") >= cut)
     per_station = train.groupBy("key", "type_measuring").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("measuring").alias("_mu"),
+        F.avg("measuring").alias("_mu"),
         F.stddev_samp("measuring").alias("_sd"))
     per_type = train.groupBy("type_measuring").agg(
         F.avg("measuring").alias("_tmu"), F.stddev_samp("measuring").alias("_tsd"))
     scored = (score_rows
               .join(per_station, ["key", "type_measuring"], "left")
               .join(per_type, "type_measuring", "left"))
-    use_station = (F.col("_n") >= 5) & (F.col("_sd") > 0)
+    use_station = F.col("_sd") > 0
     mu = F.when(use_station, F.col("_mu")).otherwise(F.col("_tmu"))
     sd = F.when(use_station, F.col("_sd")).otherwise(F.col("_tsd"))
     score = F.when(sd > 0, F.abs(F.col("measuring") - mu) / sd)

@@ -39,12 +39,10 @@ def group_positions(commits: DataFrame, topic: str, group_id: str = APP_GROUP) -
 def with_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Log rows tagged with their partition's position (0 when none).
 
-    Positions hold one row per log partition; their count is checked before
-    they are broadcast, and a shuffled join is used beyond the bound.
+    Positions hold one row per partition of one log, which a cluster keeps to
+    some thousands, so they are always broadcast.
     """
-    n = positions.count()
-    side = F.broadcast(positions) if n <= 100_000 else positions
-    return log.join(side, "partition", "left").withColumn(
+    return log.join(F.broadcast(positions), "partition", "left").withColumn(
         "position", F.coalesce(F.col("position"), F.lit(0)))
 
 

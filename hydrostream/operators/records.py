@@ -105,9 +105,6 @@ def reading_reason() -> F.Column:
     )
 
 
-def valid_readings(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
-
 
 def is_flow() -> F.Column:
     return F.coalesce(F.col("type_measuring") == FLOW_TYPE, F.lit(False))
@@ -167,8 +164,7 @@ def registry_field_text(value: F.Column, doc: F.Column, name: str) -> F.Column:
     raw_number = J.number_text(value, name)
     return (F.when(kind == "STRING", F.try_variant_get(fv, "$", "string"))
             .when(J.is_number(kind),
-                  F.when(raw_number != "", raw_number)
-                  .otherwise(F.try_variant_get(fv, "$", "string")))
+                  F.coalesce(raw_number, F.try_variant_get(fv, "$", "string")))
             .when(kind == "BOOLEAN", F.try_variant_get(fv, "$", "string")))
 
 

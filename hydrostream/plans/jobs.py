@@ -18,13 +18,15 @@ from hydrostream.sinks import files
 from hydrostream.sources.logs import distinct_records
 
 QUARANTINE = "quarantine"
+ENVELOPE_DDL = "partition int, seq bigint, key string, value string, arrival timestamp"
 
 
-def route_readings_job(measuring_log: DataFrame, out_dir: str) -> dict[str, str]:
+def route_readings_job(measuring_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
     """Validate the log and write quarantine, flow and high-pH outputs in one pass.
 
     Every record gets an array of outputs: ``quarantine`` when invalid,
     otherwise each route it matches.  One write split by output serves all.
+    Batches add up; running one again replaces it.
     """
     decoded = distinct_records(records.decode_readings(measuring_log).select(
         "partition", "seq", "key", "value", "arrival", "reason", "type_measuring",
@@ -34,13 +36,13 @@ def route_readings_job(measuring_log: DataFrame, out_dir: str) -> dict[str, str]
     rows = decoded.select(F.explode(outputs).alias("output"),
                           "partition", "seq", "key", "value", "arrival", "reason")
     path = os.path.join(out_dir, "readings")
-    files.write_partitioned(rows, path, "output")
+    files.append_batch(rows, path, batch_id, split_by="output")
     return {"readings": path}
 
 
 def read_routes(spark: SparkSession, path: str) -> DataFrame:
     """Route rows written by ``route_readings_job`` (quarantine left out)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(f"{ENVELOPE_DDL}, reason string, batch_id string, output string").parquet(path)
     return df.where(F.col("output") != QUARANTINE).select(
         F.col("output").alias("route"), "partition", "seq", "key", "value", "arrival")
 
@@ -89,27 +91,45 @@ def geo_documents(measuring_log: DataFrame, registry_log: DataFrame) -> DataFram
 
 
 def geo_balance_job(spark: SparkSession, measuring_log: DataFrame, registry_log: DataFrame,
-                    out_dir: str) -> dict[str, str]:
-    """Write the geo balance table as a new version keyed by code, and the quarantine."""
+                    out_dir: str, version: int | None = None) -> dict[str, str]:
+    """Write the geo balance table as a version keyed by code, and the quarantine.
+
+    Without ``version`` the newest arrival in the logs, in microseconds, is
+    the version: logs read later give later versions, whenever they are
+    written.
+    """
+    if version is None:
+        version = measuring_log.select("arrival").union(registry_log.select("arrival")).agg(
+            F.coalesce(F.unix_micros(F.max("arrival")), F.lit(0))).first()[0]
     geo = geo_documents(measuring_log, registry_log)
     gpath = os.path.join(out_dir, "geo_balances")
-    files.write_version(geo.withColumn("key", F.col("code")), gpath,
-                        files.next_version(spark, gpath))
+    files.write_version(geo.withColumn("key", F.col("code")), gpath, version)
     qpath = os.path.join(out_dir, QUARANTINE)
-    files.append_batch(records.quarantine(measuring_log, registry_log), qpath, "0")
+    files.append_batch(records.quarantine(measuring_log, registry_log), qpath, version)
     return {"geo_balances": gpath, QUARANTINE: qpath}
 
 
-def registry_table_job(registry_log: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the current registry table (one row per code) and the registry quarantine."""
+def registry_table_job(registry_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
+    """Upsert the registry table by code with a batch of records, and write its quarantine.
+
+    Each batch adds its latest row per code; ``read_registry_table`` reduces
+    them to the current table.  Running a batch again replaces its rows.
+    """
     table = tables.registry_table(registry_log)
     tpath = os.path.join(out_dir, "registry_table")
-    table.write.mode("overwrite").parquet(tpath)
+    files.append_batch(table, tpath, batch_id)
     qpath = os.path.join(out_dir, QUARANTINE)
-    files.append_batch(records.registry_rejects(registry_log), qpath, "0")
+    files.append_batch(records.registry_rejects(registry_log), qpath, batch_id)
     return {"registry_table": tpath, QUARANTINE: qpath}
 
 
+def read_registry_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current registry row of each code over all batches."""
+    rows = spark.read.parquet(path).groupBy("code").agg(F.max(F.struct(
+        "arrival", "partition", "seq", "latitude", "longitude")).alias("_r"))
+    return rows.select("code", *(f"_r.{c}" for c in ("latitude", "longitude", "arrival", "partition", "seq")))
+
+
 def quarantine_job(measuring_log: DataFrame, registry_log: DataFrame,
                    out_dir: str) -> dict[str, str]:
     """Split both logs into quarantined records (with reason) and valid records."""
@@ -123,7 +143,7 @@ def quarantine_job(measuring_log: DataFrame, registry_log: DataFrame,
     both = both.withColumn("output", F.when(F.col("reason").isNotNull(), QUARANTINE)
                            .otherwise("valid"))
     path = os.path.join(out_dir, "split")
-    files.write_partitioned(both, path, "output")
+    files.append_batch(both, path, "0", split_by="output")
     return {"split": path}
 
 
@@ -183,7 +203,9 @@ def resume_after_stop(spark: SparkSession, measuring_log: DataFrame, registry_lo
     merge_batch(spark, state_path, first_m, first_r, "run-1")
     rest_m = _rows_from(measuring_log, m_pos)
     rest_r = _rows_from(registry_log, r_pos)
-    return merge_batch(spark, state_path, rest_m, rest_r, "run-2")
+    geo = merge_batch(spark, state_path, rest_m, rest_r, "run-2")
+    files.write_version(geo.withColumn("key", F.col("code")), f"{state_path}-geo_balances", 2)
+    return geo
 
 
 def _rows_from(log: DataFrame, positions: DataFrame) -> DataFrame:

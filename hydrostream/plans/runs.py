@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.operators import offsets, records, tables
+from hydrostream.operators import offsets, records
 from hydrostream.plans import jobs
 from hydrostream.plans.queries import consumer_commits, measuring_log, registry_log
 from hydrostream.session import work_dir
@@ -95,7 +95,7 @@ def write_geo_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "registry_table_job")
     paths = jobs.registry_table_job(registry_log(spark, tables_dir), out)
-    return spark.read.parquet(paths["registry_table"])
+    return jobs.read_registry_table(spark, paths["registry_table"])
 
 
 def tap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,3 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = {"measuring_log": measuring_log(spark, tables_dir),
             "registry_log": registry_log(spark, tables_dir)}
     return offsets.consumer_lag(consumer_commits(spark, tables_dir), logs)
-
-
-def geo_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.geo_balances(measuring_log(spark, tables_dir), registry_log(spark, tables_dir))

@@ -1,12 +1,10 @@
 """Sinks for keyed outputs: idempotent appends, versioned upserts and Kafka.
 
-* ``append_batch`` appends rows under ``batch_id=<id>``, overwriting only
-  that folder, so re-running a batch replaces its rows instead of adding
-  them twice.
-* ``write_version`` keeps every published version of a keyed table under
-  ``version=<n>``; readers take the highest version per key
-  (``read_latest``).  Retrying version n rewrites n, never making an older
-  document the latest.
+* ``append_batch`` writes each batch into a folder of its own, so re-running
+  a batch replaces its rows instead of adding them twice, also with none.
+* ``write_version`` keeps every published version of a keyed table; readers
+  take the highest version per key (``read_latest``).  The version comes from
+  the run, so retrying an old run never makes its documents the latest.
 * ``write_kafka`` publishes ``key, value`` rows to a topic (needs the
   ``spark-sql-kafka`` package).
 """
@@ -17,25 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def append_batch(df: DataFrame, path: str, batch_id: str | int, split_by: str | None = None) -> None:
+    """Append ``df`` as batch ``batch_id``; a re-run of the batch replaces it whole.
 
-
-def append_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
-    """Append ``df`` as batch ``batch_id``; a re-run of the batch replaces it."""
-    _dynamic_overwrite(df.withColumn("batch_id", F.lit(str(batch_id))), path, "batch_id")
-
-
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` split into one folder per value of ``column``, in one pass."""
-    _dynamic_overwrite(df, path, column)
+    With ``split_by`` the batch has one folder per value of that column.
+    """
+    writer = df.write.mode("overwrite")
+    if split_by:
+        writer = writer.partitionBy(split_by)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Publish ``df`` as version ``version`` of a keyed table."""
-    _dynamic_overwrite(df.withColumn("version", F.lit(int(version)).cast("bigint")),
-                       path, "version")
+    df.write.mode("overwrite").parquet(f"{path}/version={int(version)}")
 
 
 def read_latest(spark: SparkSession, path: str, key: str = "key") -> DataFrame:
@@ -46,16 +39,6 @@ def read_latest(spark: SparkSession, path: str, key: str = "key") -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    """One more than the highest version present, 0 for a new table."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # a table not written yet
-        return 0
-    top = df.agg(F.max("version")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
 def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Publish ``key, value`` string rows to a Kafka topic."""
     (df.select(F.col("key").cast("string"), F.col("value").cast("string"))

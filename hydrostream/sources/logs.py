@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.schemas import CONSUMER_COMMITS, ENVELOPE, ENVELOPE_COLUMNS
+from hydrostream.schemas import CONSUMER_COMMITS, ENVELOPE
 
 MEASURING_LOG = "measuring_log"
 REGISTRY_LOG = "registry_log"
@@ -113,7 +113,3 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """
     assert "partition" in df.columns and "seq" in df.columns
     return df.distinct()
-
-
-def envelope_columns() -> list[str]:
-    return list(ENVELOPE_COLUMNS)
