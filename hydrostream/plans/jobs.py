@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrostream.operators import balances, offsets, records, tables
 from hydrostream.operators.readings import route_tags
+from hydrostream.schemas import GEO_BALANCE
 from hydrostream.sinks import files
 from hydrostream.sources.logs import distinct_records
 
@@ -90,6 +91,11 @@ def geo_documents(measuring_log: DataFrame, registry_log: DataFrame) -> DataFram
         F.col("location")))
 
 
+def read_geo_documents(documents: DataFrame) -> DataFrame:
+    """Typed rows of geo balance documents (key, value); unknown fields are ignored."""
+    return documents.select("key", F.from_json("value", GEO_BALANCE).alias("_d")).select("key", "_d.*")
+
+
 def geo_balance_job(spark: SparkSession, measuring_log: DataFrame, registry_log: DataFrame,
                     out_dir: str, version: int | None = None) -> dict[str, str]:
     """Write the geo balance table as a version keyed by code, and the quarantine.

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostream.operators import graph, models, quality, sketches, stations
+from hydrostream.operators import accounts, graph, models, quality, sketches, stations
 from hydrostream.plans.queries import measuring_log, registry_log
 from hydrostream.session import checkpoint_root
+from hydrostream.sources.logs import table_path
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -124,3 +125,19 @@ def flow_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.reading_anomaly_model(measuring_log(spark, tables_dir))
+
+
+def network_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow balances per network region and kind of station, for the water accounts."""
+    assets = spark.read.parquet(table_path(tables_dir, "station_assets"))
+    return accounts.network_balances(measuring_log(spark, tables_dir), assets)
+
+
+def flow_balance_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geo balances per maintenance zone, to plan crews."""
+    return accounts.zone_balances(*_logs(spark, tables_dir))
+
+
+def station_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of each day in which a station was heard."""
+    return accounts.daily_uptime(measuring_log(spark, tables_dir))

@@ -146,3 +146,8 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = {"measuring_log": measuring_log(spark, tables_dir),
             "registry_log": registry_log(spark, tables_dir)}
     return offsets.consumer_lag(consumer_commits(spark, tables_dir), logs)
+
+
+def read_geo_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published geo balance documents, decoded as their consumers do."""
+    return jobs.read_geo_documents(write_geo_balances(spark, tables_dir))

@@ -6,7 +6,7 @@ from conftest import make_log
 from pyspark.sql import functions as F
 
 from hydrostream.functions import instants, json_fields
-from hydrostream.operators import graph, models
+from hydrostream.operators import accounts, graph, models
 from hydrostream.plans import jobs
 from hydrostream.sinks import files
 
@@ -59,6 +59,21 @@ def test_resume_without_commits(spark, tmp_path):
     assert [(r.code, r["count"], r.measuring) for r in found.collect()] == [("A", 1, 3)]
 
 
+def test_accounts(spark):
+    log = make_log(spark, [(1, "A", flow(3)), (2, "B", flow(4)), (3, "B", flow(5)), (4, "C", "{"), (5, None, flow(9))],
+                   step_seconds=3600 * 12)
+    assets = spark.createDataFrame(
+        [(1, "A", "well", "N", 5), (2, "A", "tank", None, 5), (3, "B", "well", "N", 1), (3, "B", "well", "N", 1)],
+        "change_id long, code string, kind string, network string, changed_at long")
+    assert {(r.network, r.kind, r.stations, r["count"], r.measuring) for r in accounts.network_balances(
+        log, assets).collect()} == {(None, "tank", 1, 1, 3), ("N", "well", 1, 2, 9)}
+    assert sorted((r.code, r.day.day, r.hours) for r in accounts.daily_uptime(log).collect()) == [
+        ("A", 1, 1), ("A", 2, 0), ("A", 3, 0), ("B", 1, 1), ("B", 2, 1), ("B", 3, 0)]
+    stations = make_log(spark, [(0, "A", registry("A")), (1, "B", registry("B", "?"))])
+    assert {(r.zone, *r.codes, r.measuring) for r in accounts.zone_balances(log, stations).collect()} == {
+        (0, "A", 3), (None, "B", 9)}
+
+
 def test_number_text_is_the_fields_own(spark):
     values = ['{"probe":{"code":7},"code":8.50}', '{"a":"\\"code\\":1","code":43.1745510}', '{"code":1,"code":2e0}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
