@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostream.llm.storage import saved
-from hydrostream.llm.tokens import TextEncoder, ids_crc32
+from hydrostream.llm.tokens import ids_crc32, text_encoder
 
 #: Pieces packed together on average; more pieces make more groups.
 GROUP_PIECES = 20_000
@@ -30,7 +30,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     are full.
     """
     def cut(batches):
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id)
         for batch in batches:
             names, row = batch["doc_id"].to_pylist(), 0
             for ids, bounds in encoder.encode(batch["text"]):

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrostream.llm.tokens import TextEncoder, ids_crc32
+from hydrostream.llm.tokens import ids_crc32, text_encoder
 
 BLOCK_IDS = 1 << 20
 
@@ -65,7 +65,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     come first; rows that share a doc_id stand next to one another.
     """
     def blocks(batches):
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id)
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, held = [], [], [], 0
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow as pa
 from hydrostream.llm import words as W
 
 #: Words kept by an encoder; a full store is emptied, which costs time only.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 PIECE_BYTES = 2 << 20
 
 
@@ -141,6 +142,12 @@ class TextEncoder:
             yield ids, np.concatenate([[0], total[owned + np.arange(1, len(owned) + 1)]])
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str, end_id: int) -> TextEncoder:
+    """The worker's encoder, kept with its words from one task to the next."""
+    return TextEncoder(path, end_id)
+
+
 def ids_crc32(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())
