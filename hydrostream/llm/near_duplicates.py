@@ -159,7 +159,8 @@ def open_pairs(members: DataFrame, signatures: DataFrame, sets: DataFrame, perce
     A shingle that no other of these documents has cannot be common to a pair.
     What is left of a set bounds every intersection, and rules out the heavily
     edited members of a large group at once.  Other pairs are left out only if
-    longer signatures lie too far apart for the similarity.
+    longer signatures lie too far apart for the similarity.  Similar documents
+    meet under many keys; a pair is made under the least of them alone.
     """
     split = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
@@ -175,8 +176,9 @@ def open_pairs(members: DataFrame, signatures: DataFrame, sets: DataFrame, perce
         100 * F.col("common") >= percent * F.col("n_shingles")), "able-documents")
     long = sets.join(able.select("doc_id"), "doc_id", "left_semi").mapInArrow(
         _long_signatures, "doc_id long, signature array<long>")
-    found = saved(found.select("key", "doc_id").join(able.drop("own").join(long, "doc_id"), "doc_id"),
-                  "able-members")
+    keys = found.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))  # one per position at most
+    found = saved(found.select("key", "doc_id").join(
+        able.drop("own").join(long, "doc_id").join(keys, "doc_id"), "doc_id"), "able-members")
     a, b = (found.select("key", *(F.col(c).alias(f"{c}_{side}") for c in found.columns if c != "key"))
             for side in "ab")
     differing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
@@ -185,8 +187,9 @@ def open_pairs(members: DataFrame, signatures: DataFrame, sets: DataFrame, perce
     return a.join(b, "key").where(
         (F.col("component_a") < F.col("component_b"))
         & (100 * common >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - common))
-        & (differing <= long_radius(percent))).select(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+        & (differing <= long_radius(percent))
+        & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,
