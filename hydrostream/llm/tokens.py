@@ -20,7 +20,9 @@ import pyarrow as pa
 from hydrostream.llm import words as W
 
 #: Words kept by an encoder; a full store is emptied, which costs time only.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 2_000_000
+#: New words encoded as one text; longer texts take the tokenizer more time per word.
+JOINED_WORDS = 256
 PIECE_BYTES = 2 << 20
 
 
@@ -71,45 +73,51 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # Sorted hashes of the known words, and the slot that holds each one's ids.
+        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
         # Slot 0 holds the end id.
         self.ids, self.n_ids = np.full(1 << 16, self.end_id, np.uint32), 1
         self.starts, self.n_slots = np.zeros(1 << 16, np.int64), 1
         self.starts[1] = 1
 
-    def _ids_of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words, one after another, and how many each has.
+    def _encoded(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
 
-        Words are encoded as one text.  Every id stands for a fixed number of
-        bytes, which tells where a word's ids end.
+    def _split(self, ids: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that were encoded as one text, and how many each has.
+
+        Every id stands for a fixed number of bytes, which tells where a
+        word's ids end.
         """
-        ids = np.array(self.tokenizer.encode(b"".join(texts).decode(), add_special_tokens=False).ids, np.uint32)
+        if len(words) == 1:
+            return ids, np.array([len(ids)])
         reached = np.cumsum(self.sizes[ids])
-        wanted = np.cumsum([len(t) for t in texts])
+        wanted = np.cumsum([len(w) for w in words])
         ends = np.searchsorted(reached, wanted)
-        if len(texts) == 1:
-            return ids, np.array([len(ids)])
         if ends[-1] >= len(ids) or (reached[ends] != wanted).any():
-            found = [self._ids_of([t])[0] for t in texts]
+            found = self._encoded(words)
             return np.concatenate(found), np.array([len(f) for f in found])
         return ids, np.diff(ends + 1, prepend=0)
 
-    def _learn(self, keys: list[int], texts: list[bytes], joinable: np.ndarray) -> None:
-        order = np.argsort(~joinable, kind="stable").tolist()
+    def _learn(self, words: list[bytes], joinable: np.ndarray) -> np.ndarray:
+        """Store the ids of new words; gives their slots."""
+        order = np.argsort(~joinable, kind="stable")
         n = int(joinable.sum())
-        groups = [order[k:min(k + 4096, n)] for k in range(0, n, 4096)] + [[k] for k in order[n:]]
-        found = [self._ids_of([texts[k] for k in group]) for group in groups]
-        if not found:
-            return
-        ids, counts = (np.concatenate(x) for x in zip(*found))
+        groups = [[words[k] for k in order[a:min(a + JOINED_WORDS, n)]] for a in range(0, n, JOINED_WORDS)]
+        groups += [[words[k]] for k in order[n:]]
+        ids, counts = (np.concatenate(x) for x in zip(*map(
+            self._split, self._encoded([b"".join(g) for g in groups]), groups)))
         while self.n_ids + len(ids) > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
         while self.n_slots + len(counts) + 1 > len(self.starts):
             self.starts = np.resize(self.starts, 2 * len(self.starts))
         self.ids[self.n_ids:self.n_ids + len(ids)] = ids
         self.starts[self.n_slots + 1:self.n_slots + 1 + len(counts)] = self.n_ids + np.cumsum(counts)
-        self.slots.update(zip([keys[k] for k in order], range(self.n_slots, self.n_slots + len(counts))))
-        self.n_ids, self.n_slots = self.n_ids + len(ids), self.n_slots + len(counts)
+        slots = np.empty(len(words), np.int64)
+        slots[order] = np.arange(self.n_slots, self.n_slots + len(words))
+        self.n_ids, self.n_slots = self.n_ids + len(ids), self.n_slots + len(words)
+        return slots
 
     def encode(self, column: pa.Array):
         """(ids, bounds) of consecutive rows: row r owns ids[bounds[r]:bounds[r + 1]]."""
@@ -126,14 +134,20 @@ class TextEncoder:
             ends = np.append(starts[1:], len(data))[:len(starts)]
             keys, where, place = np.unique(
                 W.SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            new = [k for k, key in enumerate(keys) if key not in self.slots]
-            raw = data.tobytes()
-            first, last = starts[where[new]], ends[where[new]]
-            # Words that begin with white space, and don't end with any, can stand in one text.
-            joinable = W.SPACES[data[first]] & ~W.SPACES[data[last - 1]] & _no_wide_space(data, last)
-            self._learn([keys[k] for k in new], [raw[a:b] for a, b in zip(first.tolist(), last.tolist())], joinable)
-            slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[place]
+            places = np.searchsorted(self.keys, keys)
+            new = np.ones(len(keys), bool)
+            inner = places < len(self.keys)
+            new[inner] = self.keys[places[inner]] != keys[inner]
+            if new.any():
+                raw = data.tobytes()
+                first, last = starts[where[new]], ends[where[new]]
+                # Words that begin with white space, and don't end with any, can stand in one text.
+                joinable = W.SPACES[data[first]] & ~W.SPACES[data[last - 1]] & _no_wide_space(data, last)
+                learnt = self._learn([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], joinable)
+                self.slots = np.insert(self.slots, places[new], learnt)
+                self.keys = np.insert(self.keys, places[new], keys[new])
+                places = np.searchsorted(self.keys, keys)
+            slots = self.slots[places][place]
             owned = np.searchsorted(starts, offsets[1:])
             slots = np.insert(slots, owned, 0)
             lengths = self.starts[slots + 1] - self.starts[slots]
