@@ -80,3 +80,21 @@ def reject_summary(measuring_log: DataFrame, registry_log: DataFrame) -> DataFra
     return q.groupBy("source", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("key").alias("keys"),
         F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
+
+
+def stopping_points(measuring_log: DataFrame, registry_log: DataFrame) -> DataFrame:
+    """Where each log partition stops when processing ends at invalid records.
+
+    A partition is processed in seq order up to its first invalid record.
+    Payloads are decoded once; the records on either side are then counted
+    from their positions alone.
+    """
+    first = quarantine(measuring_log, registry_log).groupBy("source", "partition").agg(
+        F.min(F.struct(F.col("seq").alias("failed_seq"), "reason")).alias("failed"))
+    positions = measuring_log.select(F.lit("measuring_log").alias("source"), "partition", "seq").unionByName(
+        registry_log.select(F.lit("registry_log").alias("source"), "partition", "seq")).distinct()
+    done = F.coalesce(F.col("seq") < F.col("failed.failed_seq"), F.lit(True))
+    return positions.join(first, ["source", "partition"], "left").groupBy("source", "partition").agg(
+        F.first("failed").alias("failed"), F.count_if(done).alias("processed"),
+        F.count_if(~done).alias("unprocessed")).select(
+        "source", "partition", "failed.failed_seq", "failed.reason", "processed", "unprocessed")

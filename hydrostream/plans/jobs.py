@@ -22,13 +22,28 @@ QUARANTINE = "quarantine"
 ENVELOPE_DDL = "partition int, seq bigint, key string, value string, arrival timestamp"
 
 
-def route_readings_job(measuring_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
+class InvalidRecord(ValueError):
+    """A log holds a record that the application cannot process."""
+
+
+def require_valid(rejects: DataFrame) -> None:
+    """Raise InvalidRecord for the first of the rejected records, if there are any."""
+    first = rejects.orderBy("partition", "seq").select("partition", "seq", "reason").first()
+    if first:
+        raise InvalidRecord(f"partition {first.partition}, seq {first.seq}: {first.reason}")
+
+
+def route_readings_job(measuring_log: DataFrame, out_dir: str, batch_id: str = "0", *,
+                       fail_on_invalid: bool = False) -> dict[str, str]:
     """Validate the log and write quarantine, flow and high-pH outputs in one pass.
 
     Every record gets an array of outputs: ``quarantine`` when invalid,
     otherwise each route it matches.  One write split by output serves all.
-    Batches add up; running one again replaces it.
+    Batches add up; running one again replaces it.  With ``fail_on_invalid``
+    a log with an invalid record raises InvalidRecord and nothing is written.
     """
+    if fail_on_invalid:
+        require_valid(records.validate_records(measuring_log))
     decoded = distinct_records(records.decode_readings(measuring_log).select(
         "partition", "seq", "key", "value", "arrival", "reason", "type_measuring",
         "measuring"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostream.operators import accounts, graph, models, quality, sketches, stations
+from hydrostream.operators import accounts, graph, models, quality, sketches, stations, water
 from hydrostream.plans.queries import measuring_log, registry_log
 from hydrostream.session import checkpoint_root
 from hydrostream.sources.logs import table_path
@@ -141,3 +141,20 @@ def flow_balance_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours of each day in which a station was heard."""
     return accounts.daily_uptime(measuring_log(spark, tables_dir))
+
+
+def stopping_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each log partition stops if invalid records end its processing."""
+    return quality.stopping_points(*_logs(spark, tables_dir))
+
+
+def flow_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return water.flow_volume_daily(measuring_log(spark, tables_dir))
+
+
+def high_ph_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return water.high_ph_episodes(measuring_log(spark, tables_dir))
+
+
+def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return water.daily_quality_report(measuring_log(spark, tables_dir))
