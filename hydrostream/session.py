@@ -17,13 +17,16 @@ RESULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that only affect the physical plan.  Adaptive execution coalesces
+# Settings that only affect how work is carried out.  Adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions and turns a join
 # into a broadcast once the real size of a side is known at run time.
 PLAN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state lives on disk, so it may outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

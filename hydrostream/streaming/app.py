@@ -115,11 +115,11 @@ def run_reading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_application(readings: DataFrame, registry: DataFrame, root: str, trigger=None) -> list:
-    """Start the three queries of the station application under ``root``.
+    """Start the queries of the station application under ``root``.
 
-    Routing (flow, high-pH and quarantine outputs), the balance log and the
-    geo balance table each keep their own checkpoint, so any of them resumes
-    on its own after a stop.
+    Routing (flow, high-pH and quarantine outputs), the balance log, the geo
+    balance table and the rejected registry records each keep their own
+    checkpoint, so any of them resumes on its own after a stop.
     """
     return [
         Q.start_route_readings(readings, os.path.join(root, "routes"),
@@ -128,9 +128,22 @@ def start_application(readings: DataFrame, registry: DataFrame, root: str, trigg
                                 Q.checkpoint_of(root, "balance_log"), trigger),
         Q.start_geo_balances(readings, registry, os.path.join(root, "geo"),
                              Q.checkpoint_of(root, "geo"), trigger),
+        Q.start_registry_rejects(registry, os.path.join(root, "registry_rejects"),
+                                 Q.checkpoint_of(root, "registry_rejects"), trigger),
     ]
 
 
+def application_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid records of both logs that the application set aside, with their reason."""
+    columns = ["source", "partition", "seq", "key", "value", "arrival", "reason"]
+    readings = spark.read.parquet(os.path.join(root, "routes")).where("output = 'quarantine'").withColumn(
+        "source", F.lit("measuring_log"))
+    registry = spark.read.schema(
+        "source string, partition int, seq bigint, key string, value string, arrival timestamp, "
+        "reason string").parquet(os.path.join(root, "registry_rejects"))
+    return readings.select(columns).unionByName(registry.select(columns))
+
+
 def application_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The application's outputs as (output, key, value) rows.
 

@@ -79,15 +79,23 @@ def start_route_readings(readings: DataFrame, out_path: str, checkpoint: str, tr
     return _append(route_stream(readings), out_path, checkpoint, "output", trigger)
 
 
+def registry_rejects_stream(registry: DataFrame) -> DataFrame:
+    rejects = records.parse_registry(registry).withColumn("reason", records.registry_reason()) \
+        .where(F.col("reason").isNotNull())
+    return rejects.select(F.lit("registry_log").alias("source"), "partition", "seq", "key", "value",
+                          "arrival", "reason")
+
+
 def quarantine_stream(readings: DataFrame, registry: DataFrame) -> DataFrame:
     m = records.decode_readings(readings).where(F.col("reason").isNotNull()).select(
         F.lit("measuring_log").alias("source"), "partition", "seq", "key", "value", "arrival",
         "reason")
-    r = records.parse_registry(registry).withColumn("reason", records.registry_reason()) \
-        .where(F.col("reason").isNotNull()).select(
-            F.lit("registry_log").alias("source"), "partition", "seq", "key", "value", "arrival",
-            "reason")
-    return drop_landed_twice(m.unionByName(r), ["source", "partition", "seq"])
+    return drop_landed_twice(m.unionByName(registry_rejects_stream(registry)), ["source", "partition", "seq"])
+
+
+def start_registry_rejects(registry: DataFrame, out_path: str, checkpoint: str, trigger=None):
+    """Append every registry record that cannot be decoded, with its reason."""
+    return _append(drop_landed_twice(registry_rejects_stream(registry)), out_path, checkpoint, None, trigger)
 
 
 def start_quarantine(readings: DataFrame, registry: DataFrame, out_path: str, checkpoint: str,

@@ -7,7 +7,7 @@ import tempfile
 from hydrostream.schemas import ENVELOPE
 from hydrostream.sinks import files
 from hydrostream.sources.logs import read_log_stream
-from hydrostream.streaming import queries as Q
+from hydrostream.streaming import app, queries as Q
 from tests.conftest import BASE
 
 
@@ -66,9 +66,37 @@ def test_restart_scenario(spark):
     assert latest == [("A", 3, 13, "9"), ("B", 1, 5, "2")]
 
 
+def test_application_resumes_and_sets_invalid_records_aside(spark, tmp_path):
+    """Every record here is made up, the broken ones on purpose."""
+    meas, reg, root = (str(tmp_path / name) for name in ("m", "r", "app"))
+    os.makedirs(meas)
+    os.makedirs(reg)
+
+    def run():
+        for query in app.start_application(_stream(spark, meas), _stream(spark, reg), root):
+            query.awaitTermination()
+
+    _land(spark, meas, "b1", [("A", _reading("A", 1), 0, 0, 1), ("A", "{broken", 0, 1, 2)])
+    _land(spark, reg, "b1", [("A", '{"code":"A","latitude":"1","longitude":"2"}', 0, 0, 0),
+                             ("A", "[broken", 0, 1, 1), ("A", "[broken", 0, 1, 1)])
+    run()
+    _land(spark, meas, "b2", [("A", _reading("A", 4), 0, 2, 3),
+                              ("A", '{"type_measuring":"pH","measuring":8}', 0, 3, 4)])
+    _land(spark, reg, "b2", [("B", None, 0, 2, 5), ("A", "[broken", 0, 1, 1)])
+    run()
+
+    found = app.application_outputs(spark, root)
+    assert sorted((r.output, r.key) for r in found.collect()) == [
+        ("balance", "A"), ("balance", "A"), ("flow", "A"), ("flow", "A"), ("geo", "A"), ("high_ph", "A")]
+    assert found.where("output = 'geo'").first().value == (
+        '{"code":"A","count":2,"measuring":5,"date_measuring":"2026-03-01T10:00:00Z",'
+        '"location":{"lat":"1","lon":"2"}}')
+    assert sorted((r.source, r.seq, r.reason) for r in app.application_rejects(spark, root).collect()) == [
+        ("measuring_log", 1, "bad_json"), ("registry_log", 1, "bad_json"), ("registry_log", 2, "null_value")]
+
+
 def test_streams_equal_batch(spark, data_dir):
     from hydrostream.plans import queries
-    from hydrostream.streaming import app
     tables_dir = os.path.join(data_dir, "sf0.001")
     pairs = [(app.run_station_balance, queries.station_balance),
              (app.run_geo_balances, queries.geo_balances),
