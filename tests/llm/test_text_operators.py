@@ -212,6 +212,36 @@ def test_quotations_rebuild_conversations(spark):
                      4: (4, 0, None, "Other matter"), 5: (5, 0, None, ""), 6: (1, 1, 1, "Not me.")}
 
 
+def test_copied_conversations_stay_apart(spark):
+    """The messages are made up for the test: 300 conversations with the same words."""
+    rows = []
+    for k in range(0, 900, 3):
+        rows += [(k, "Any news?"), (k + 1, "None yet.\n> Any news?"), (k + 2, "Pity.\n> None yet.\n>> Any news?")]
+    messages = spark.createDataFrame(rows, "message_id long, text string").repartition(4)
+    found = {r.message_id: (r.conversation_id, r.depth, r.parent_id) for r in quotations.linked_messages(
+        messages).collect()}
+    assert found == {k: (k - k % 3, k % 3, k - 1 if k % 3 else None) for k in range(900)}
+
+
+def test_last_writers_are_carried_between_ranges(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    pick = np.random.default_rng(8)
+    events = [(int(h), k, bool(w)) for k in range(3000) for h, w in [(pick.choice([1, 1, 1, 2, 3]), pick.random() < .01)]]
+    df = spark.createDataFrame(events, "hash long, message_id long, writes boolean")
+    found = {r.message_id: r.parent_id for r in quotations.latest_writers(
+        df.where("not writes").selectExpr("hash", "message_id", "2 as kind"), df.where("writes")).collect()}
+    spark.conf.set(coalesce, before)
+    last, expected = {}, {}
+    for h, k, writes in events:
+        if writes:
+            last[h] = k
+        elif h in last:
+            expected[k] = last[h]
+    assert found == expected
+
+
 def test_empty_tables(spark, make_documents, tmp_path):
     empty = make_documents([(1, "x")]).limit(0)
     path = tokens.default_tokenizer()
