@@ -113,7 +113,8 @@ def long_signature(shingles: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.concatenate([((low ^ shifts[:, None]) * factors[:, None]).min(axis=1)
                             for shifts, factors in zip(_LONG_SHIFTS, _LONG_FACTORS)])
-    return np.packbits(least & np.uint32(1) == 1).view(np.int64)
+    # The least values' own lowest bits depend on their shingles alone, not on the function.
+    return np.packbits(W.mix(least.astype(np.uint64)) >> np.uint64(63) == 1).view(np.int64)
 
 
 def _long_signatures(batches):

@@ -87,6 +87,22 @@ def test_near_duplicates_equal_brute_force(make_documents, odd_texts):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_long_signatures_of_short_texts_stay_within_the_radius():
+    pick = np.random.default_rng(11)
+    for size in (5, 10, 20):
+        for _ in range(200):
+            values = pick.integers(0, 1 << 63, size).astype(np.uint64)
+            a, b = (near_duplicates.long_signature(v) for v in (values, values[size // 5:]))
+            assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= near_duplicates.long_radius(80)
+
+
+def test_short_texts_cut_at_many_lengths_are_one_group(make_documents):
+    words = prose(60, 120).split()
+    found = near_duplicates.near_duplicates(make_documents(
+        [(k, " ".join(words[:k])) for k in range(12, 120)]), shingle_words=3, percent=85).collect()
+    assert {r.component_id for r in found} == {12}
+
+
 def test_token_files_hold_every_id(spark, documents, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
