@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hydrostream.llm import words as W
 
 REACH = 24
-#: Neighbouring repeats must add up to so many bytes; shorter ones are chance.
+#: Neighbouring repeats must add up to so many bytes, or be a whole text; shorter ones are chance.
 LEAST_REPEAT = 100
 
 _GEAR = (W.mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -47,7 +47,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """doc_id, start, length and first_doc_id of every repeated stretch.
 
     start and length count bytes of the UTF-8 text; first_doc_id is the
-    document in which the stretch's first chunk stays.  Documents without
+    document in which the stretch's first chunk stays.  A stretch that is a
+    whole text counts however short it is.  Documents without
     repeats, null and empty texts give no rows.  Needs doc_id (unique, not
     null) and text.
     """
@@ -59,15 +60,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 for d, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                     ends = chunk_ends(data[a:b])
                     starts = np.concatenate([[0], ends[:-1]])[:len(ends)].astype(np.int64)
-                    rows.append((np.full(len(ends), row + d), starts, ends, hasher(starts + a, ends + a)))
+                    rows.append((np.full(len(ends), row + d), starts, ends, ends == b - a,
+                                 hasher(starts + a, ends + a)))
             if rows:
-                row, starts, ends, digests = map(np.concatenate, zip(*rows))
+                row, starts, ends, last, digests = map(np.concatenate, zip(*rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(row)), pa.array(starts), pa.array(ends),
-                     pa.array(digests.view(np.int64))], ["doc_id", "start", "end", "digest"])
+                    [batch["doc_id"].take(pa.array(row)), pa.array(starts), pa.array(ends), pa.array(last),
+                     pa.array(digests.view(np.int64))], ["doc_id", "start", "end", "last", "digest"])
 
     chunks = documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, end long, digest long")
+        cut, "doc_id long, start long, end long, last boolean, digest long")
     first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("digest"))
     repeats = chunks.withColumn("first", first).where(
         (F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.start") != F.col("start")))
@@ -76,6 +78,6 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return repeats.withColumn("_new", (~joined).cast("long")).withColumn(
         "_run", F.sum("_new").over(in_text)).groupBy("doc_id", "_run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
-        F.min_by("first.doc_id", "start").alias("first_doc_id")).where(
-        F.col("end") - F.col("start") >= LEAST_REPEAT).select(
+        F.max("last").alias("last"), F.min_by("first.doc_id", "start").alias("first_doc_id")).where(
+        (F.col("end") - F.col("start") >= LEAST_REPEAT) | ((F.col("start") == 0) & F.col("last"))).select(
         "doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "first_doc_id")

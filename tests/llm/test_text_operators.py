@@ -202,6 +202,13 @@ def test_chunks_find_a_passage_after_an_insertion(make_documents):
     assert {(r.doc_id, r.first_doc_id) for r in rows} == {(2, 1)}
 
 
+def test_chunks_find_copies_of_short_texts(make_documents):
+    short, other = prose(54, 3), prose(55, 12)
+    rows = chunks.repeated_spans(make_documents([
+        (1, short), (2, other), (3, short), (4, other), (5, prose(56, 5))])).collect()
+    assert {tuple(r) for r in rows} == {(3, 0, len(short), 1), (4, 0, len(other), 2)}
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 16)).astype(np.float32)
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [
