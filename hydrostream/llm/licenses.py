@@ -57,9 +57,11 @@ def _templates(spark) -> DataFrame:
     rows = []
     for k, (label, text, phrase) in enumerate(texts):
         (_, pairs), = _pairs(pa.array([text]))
-        rows += [(k, label, phrase, len(pairs), at, int(p)) for at, p in enumerate(pairs.view(np.int64))]
+        if len(pairs) > 63:
+            raise ValueError(f"notice too long for a mask of its places: {text}")
+        rows += [(k, label, phrase, len(pairs), at, 1 << at, int(p)) for at, p in enumerate(pairs.view(np.int64))]
     return spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, pairs int, at int, pair long")
+        rows, "template int, label string, phrase boolean, pairs int, at int, bit long, pair long")
 
 
 def license_report(documents: DataFrame) -> DataFrame:
@@ -91,14 +93,16 @@ def license_report(documents: DataFrame) -> DataFrame:
         F.concat(F.array(F.lit(None).cast("long")), "pairs")).alias("place", "pair")).join(
         F.broadcast(_templates(documents.sparkSession)), "pair", "left").where(
         "template is not null or place = 0")
+    # Places of a notice are counted once each, however often they stand in a span.
     diagonals = votes.groupBy("doc_id", "template", "label", "phrase", "pairs", (
         F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(
-        F.count("at").alias("votes"), F.max("n_words").alias("n_words"))
+        F.bit_or("bit").alias("covers"), F.max("n_words").alias("n_words"))
     near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > SLACK, F.lit(True))
     spans = diagonals.withColumn("_new", apart.cast("int")).withColumn("span", F.sum("_new").over(near)).groupBy(
         "doc_id", "template", "label", "phrase", "pairs", "span").agg(
-        F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
+        F.min("diagonal").alias("start"), F.coalesce(F.bit_count(F.bit_or("covers")), F.lit(0)).alias("votes"),
+        F.max("n_words").alias("n_words"))
     covered = F.when(F.col("pairs") > 0, F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))).otherwise(0.0)
     spans = spans.withColumn("covered", covered)
     base = F.col("phrase") & (F.col("votes") == F.col("pairs"))

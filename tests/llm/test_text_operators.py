@@ -195,6 +195,13 @@ def test_licences(make_documents):
     assert found[4].n_base == 0
 
 
+def test_half_a_notice_twice_is_not_the_whole(make_documents):
+    found = by_id(licenses.license_report(make_documents([
+        (1, "the MIT license, the MIT license"), (2, "Released under the MIT license")])))
+    assert (found[1].labels, found[1].score) == ("", 0.5)
+    assert (found[2].labels, found[2].score) == ("mit", 1.0)
+
+
 def test_chunks_find_a_passage_after_an_insertion(make_documents):
     passage = prose(50, 60)
     rows = chunks.repeated_spans(make_documents([
