@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrostream.llm import words as W
+from hydrostream.llm.storage import saved
 
 REACH = 24
 #: Neighbouring repeats must add up to so many bytes, or be a whole text; shorter ones are chance.
@@ -68,10 +69,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                     [batch["doc_id"].take(pa.array(row)), pa.array(starts), pa.array(ends), pa.array(last),
                      pa.array(digests.view(np.int64))], ["doc_id", "start", "end", "last", "digest"])
 
-    chunks = documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, end long, last boolean, digest long")
-    first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("digest"))
-    repeats = chunks.withColumn("first", first).where(
+    chunks = saved(documents.select("doc_id", "text").mapInArrow(
+        cut, "doc_id long, start long, end long, last boolean, digest long"), "chunks")
+    # Joined, not ranked within each digest: a join can split a very common chunk over tasks.
+    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(
+        F.lit(1)).alias("times")).where("times > 1").drop("times")
+    repeats = chunks.join(first, "digest").where(
         (F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.start") != F.col("start")))
     in_text = Window.partitionBy("doc_id").orderBy("start")
     joined = F.coalesce(F.lag("end").over(in_text) == F.col("start"), F.lit(False))
