@@ -25,7 +25,7 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np
 
 # Odd multipliers, so that they have inverses modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ class SpanHasher:
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * powers(n), out=self.sums[1:])
-        self.inverse = powers(n + 1, _BASE_INVERSE)
+        self.inverse = powers(n + 1, BASE_INVERSE)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         spans = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
