@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.llm import (chunks, licenses, mixing, near_duplicates, neighbours, packing, quality,
-                             repeated_text, token_files)
+from hydrostream.llm import (chunks, language_model, licenses, mixing, near_duplicates, neighbours,
+                             packing, quality, repeated_text, token_files)
 from hydrostream.llm.tokens import default_tokenizer
 from hydrostream.session import work_dir
 
@@ -68,3 +68,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents sharing 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(
         _table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every text; a seventh of them are held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(_table(spark, tables_dir, "documents"), held_out)

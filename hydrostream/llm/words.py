@@ -24,8 +24,8 @@ NOT_ALPHANUMERIC = (_BYTES < 128) & ~(
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
 # Odd multipliers, so that they have inverses modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _kept_powers: dict[int, np.ndarray] = {}
 
 
-def powers(n: int, base: int = _BASE) -> np.ndarray:
+def powers(n: int, base: int = BASE) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2**64; short tables are kept."""
     kept = _kept_powers.get(base)
     if kept is None or len(kept) < n:
