@@ -146,8 +146,10 @@ def central_pairs(members: DataFrame) -> DataFrame:
     copies does, so a comparison with them links most of a large group.  Every
     document gets two partners at most, those it meets under most keys.
     """
-    central = F.max(F.struct("reach", (-F.col("doc_id")).alias("least"))).over(Window.partitionBy("key"))
-    met = members.withColumn("partner", -central["least"]).where("partner != doc_id").groupBy(
+    central = members.groupBy("key").agg(
+        F.max(F.struct("reach", (-F.col("doc_id")).alias("least"))).alias("central"))
+    met = members.join(central, "key").withColumn("partner", -F.col("central.least")).where(
+        "partner != doc_id").groupBy(
         "doc_id", "partner").count()
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "partner"))
     return met.withColumn("place", place).where("place <= 2").select(
@@ -217,9 +219,9 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5,
         F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")), "equal-sets")
     signatures = classes.withColumnRenamed("first_id", "doc_id")
 
-    members = saved(signatures.select("doc_id", "signature").mapInArrow(
-        _keys, "doc_id long, key long").withColumn(
-        "met", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("met > 1"), "members")
+    keyed = signatures.select("doc_id", "signature").mapInArrow(_keys, "doc_id long, key long")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    members = saved(keyed.join(shared, "key"), "members")
     reach = members.groupBy("doc_id").agg(F.sum("met").alias("reach"))
     sets = saved(texts.join(reach, "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
