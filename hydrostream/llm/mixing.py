@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrostream.llm.storage import saved
@@ -56,8 +56,33 @@ def _place() -> tuple[Column, Column]:
     return F.shiftrightunsigned(h, 64 - SEGMENT_BITS).cast("int"), within
 
 
+def _sent(sources: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(sources) if count <= BROADCAST_SOURCES else sources
+
+
+def _cuts(documents: DataFrame, words: Column, parts: list[tuple]) -> dict:
+    """Where in its last segment each source stops giving a copy more.
+
+    ``parts`` has (source, segment, rest): the segment that a source's target
+    ends in, and how many of its words are still wanted.  Documents are taken
+    in the order of their places while their middle lies within the rest,
+    which brings the source as near to its target as whole documents can.
+    """
+    segment, within = _place()
+    wanted = documents.sparkSession.createDataFrame(parts, "source string, segment int, rest double")
+    wanted = _sent(wanted, len(parts)).alias("w")
+    rows = documents.select("source", "doc_id", words.alias("size"), segment.alias("segment"), within.alias("within"))
+    until = F.sum("size").over(Window.partitionBy("r.source").orderBy("within", "doc_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.col("size") / 2
+    taken = rows.alias("r").join(wanted, F.col("r.source").eqNullSafe(F.col("w.source")) & (
+        F.col("r.segment") == F.col("w.segment"))).select(
+        "r.source", "within", (until < F.col("rest")).alias("taken"))
+    return {x.source: x.cut for x in taken.where("taken").groupBy("source").agg(
+        F.max("within").alias("cut")).collect()}
+
+
 def plan_sources(documents: DataFrame, schedules) -> DataFrame:
-    """One row per source: its size, its target and where its segments begin.
+    """One row per source: its size, its target, where its segments begin and where it stops.
 
     A document's size is its number of words, or ``size`` where there is no
     text.  ``schedules`` maps the source names, in code point order with null last,
@@ -75,6 +100,15 @@ def plan_sources(documents: DataFrame, schedules) -> DataFrame:
     totals = {s: sum(sizes[s].values()) for s in names}
     targets = share_out(float(sum(totals.values())), {s: integral(schedules[s]) for s in names},
                         {s: MOST_REPEATS * totals[s] for s in names})
+    full, last, parts = {}, {}, []
+    for s in names:
+        full[s], rest = divmod(targets[s], totals[s]) if totals[s] else (0, 0.0)
+        last[s], before = 0, 0
+        while rest > before + sizes[s].get(last[s], 0):
+            before += sizes[s].get(last[s], 0)
+            last[s] += 1
+        parts.append((s, last[s], float(rest - before)))
+    cuts = _cuts(documents, words, parts) if parts else {}
     out = []
     for s in names:
         starts, knots, area = [0], [], 0.0
@@ -83,35 +117,37 @@ def plan_sources(documents: DataFrame, schedules) -> DataFrame:
         for (t0, w0), (t1, w1) in zip(schedules[s], schedules[s][1:]):
             knots.append((float(t0), area, float(w0), (w1 - w0) / (t1 - t0)))
             area += (t1 - t0) * (w0 + w1) / 2
-        out.append((s, totals[s], targets[s], starts, knots, area))
+        out.append((s, totals[s], targets[s], starts, knots, area, int(full[s]), last[s], cuts.get(s, -1.0)))
     sources = documents.sparkSession.createDataFrame(
         out, "source string, source_size long, target double, starts array<long>, "
-             "knots array<struct<time double, area double, weight double, slope double>>, area double")
-    return F.broadcast(sources) if len(out) <= BROADCAST_SOURCES else sources
+             "knots array<struct<time double, area double, weight double, slope double>>, area double, "
+             "full int, last int, cut double")
+    return _sent(sources, len(out))
 
 
 def training_plan(documents: DataFrame, schedules) -> DataFrame:
-    """Every document's own columns with source_size, target and ``positions``.
+    """Every document as ``document``, with source_size, target and ``positions``.
 
     ``positions`` has the training time of each copy the mix takes, none for
     a document left out.  A source whose target is r times its size gives each
-    document floor(r) times, and some of them, chosen by a hash of doc_id,
+    document floor(r) times, and some of them, first by a hash of doc_id,
     once more.  Sources take part by their number of words; null is a source
     of its own, and a source without words is left out.  The same rows give
     the same plan, whatever their order or partitioning.
     """
     sources = plan_sources(documents, schedules)
-    names = [F.col(f"d.`{c}`") for c in documents.columns]
     segment, within = _place()
-    rows = documents.withColumns({"_segment": segment, "_within": within}).alias("d").join(
-        sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    start = F.element_at("s.starts", F.col("_segment") + 1)
-    place = start + F.col("_within") * (F.element_at("s.starts", F.col("_segment") + 2) - start)
-    passes = F.when(F.col("s.source_size") > 0, F.ceil(
-        (F.col("s.target") - place) / F.col("s.source_size"))).otherwise(0)
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"),
+                            segment.alias("segment"), within.alias("within")).alias("d").join(
+        sources.alias("s"), F.col("document.source").eqNullSafe(F.col("s.source")))
+    start = F.element_at("s.starts", F.col("segment") + 1)
+    place = start + F.col("within") * (F.element_at("s.starts", F.col("segment") + 2) - start)
+    more = (F.col("segment") < F.col("s.last")) | (
+        (F.col("segment") == F.col("s.last")) & (F.col("within") <= F.col("s.cut")))
+    passes = F.when(F.col("s.source_size") > 0, F.col("s.full") + more.cast("int")).otherwise(0)
 
     def time_of(copy: Column) -> Column:
-        area = (place + copy * F.col("s.source_size")) / F.col("s.target") * F.col("s.area")
+        area = F.least(F.lit(1.0), (place + copy * F.col("s.source_size")) / F.col("s.target")) * F.col("s.area")
         knot = F.element_at(F.filter("s.knots", lambda k: k["area"] <= area), -1)
         rest = area - knot["area"]
         root = F.sqrt(F.greatest(F.lit(0.0), knot["weight"] ** 2 + 2 * knot["slope"] * rest))
@@ -120,8 +156,7 @@ def training_plan(documents: DataFrame, schedules) -> DataFrame:
 
     copies = F.when(passes > 0, F.sequence(F.lit(0), (passes - 1).cast("int"))).otherwise(
         F.array().cast("array<int>"))
-    return rows.select(*names, "s.source_size", "s.target",
-                       F.transform(copies, time_of).alias("positions"))
+    return rows.select("document", "s.source_size", "s.target", F.transform(copies, time_of).alias("positions"))
 
 
 def mixing_report(documents: DataFrame, schedules) -> DataFrame:
@@ -131,17 +166,16 @@ def mixing_report(documents: DataFrame, schedules) -> DataFrame:
     counted.  Documents left out come last.
     """
     sizes = saved(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
-    return training_plan(sizes, schedules).drop("source").withColumn(
-        "taken", F.col("size") * F.size("positions")).orderBy(
+    return training_plan(sizes, schedules).select(
+        "document.doc_id", "document.size", "source_size", "target",
+        (F.col("document.size") * F.size("positions")).alias("taken"), "positions").orderBy(
         F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mixed_documents(documents: DataFrame, schedules) -> DataFrame:
     """The documents the mix takes, once per copy, in training order."""
-    plan = training_plan(documents, schedules)
-    names = [F.col(f"`{c}`") for c in documents.columns]
-    return plan.select(*names, F.explode("positions").alias("_position")).orderBy(
-        "_position", "doc_id").select(*names)
+    return training_plan(documents, schedules).select(
+        "document", F.explode("positions").alias("position")).orderBy("position", "document.doc_id").select("document.*")
 
 
 def falling_and_rising(names: list) -> dict:

@@ -50,16 +50,16 @@ def test_suffix_array_equals_sorting():
             range(len(symbols)), key=lambda k: symbols[k:])
 
 
-def test_repeated_passages_equal_brute_force(documents, odd_texts):
-    texts = [(t or "").encode() for t in odd_texts]
-    starts = Counter(t[k:k + 400] for t in texts for k in range(len(t) - 399))
-    found = by_id(repeated_text.removal_report(documents))
-    cut = by_id(repeated_text.without_repeats(documents))
+def assert_repeats_are_cut(make_documents, texts, length):
+    documents, texts = make_documents(list(enumerate(texts))), [(t or "").encode() for t in texts]
+    starts = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
+    found = by_id(repeated_text.removal_report(documents, length))
+    cut = by_id(repeated_text.without_repeats(documents, length))
     for k, text in enumerate(texts):
         gone = set()
-        for at in range(len(text) - 399):
-            if starts[text[at:at + 400]] > 1:
-                gone.update(range(at, at + 400))
+        for at in range(len(text) - length + 1):
+            if starts[text[at:at + length]] > 1:
+                gone.update(range(at, at + length))
         kept = bytes(b for at, b in enumerate(text) if at not in gone)
         assert (found[k].n_bytes, found[k].n_removed) == (len(text), len(gone))
         assert found[k].n_spans == sum(at - 1 not in gone for at in gone)
@@ -67,6 +67,30 @@ def test_repeated_passages_equal_brute_force(documents, odd_texts):
         assert (cut[k].text or "").encode() == kept and cut[k].size == "large"
 
 
+@pytest.mark.parametrize("length", [400, 100])
+def test_repeated_passages_equal_brute_force(make_documents, odd_texts, length):
+    assert_repeats_are_cut(make_documents, odd_texts, length)
+
+
+def test_passages_around_a_frequent_phrase_equal_brute_force(make_documents):
+    phrase, passages = prose(8, 12), [prose(k, 30) for k in range(40)]
+    texts = [f"{passages[k % 40] if k % 3 else prose(1000 + k, 30)} {phrase} {passages[k % 37]}" for k in range(900)]
+    assert_repeats_are_cut(make_documents, texts, 150)
+
+
+def test_parts_of_equal_windows_have_equal_keys():
+    shared = prose(1, 60)
+    keys = []
+    for k in (2, 3):
+        text = np.frombuffer(f"{prose(k, 20)} {shared} {prose(k + 9, 5)}".encode(), np.uint8)
+        first, last, place, key = repeated_text.split_snippet(text, 2, 100)
+        assert first[0] == 0 and last[-1] == len(text) - 100 and (first[1:] == last[:-1] + 1).all()
+        assert ((place >= last) & (place <= first + 100 - repeated_text.GRAM)).all()
+        keys.append({text[w:w + 100].tobytes(): part for a, b, part in zip(first, last, key) for w in range(a, b + 1)})
+    both = keys[0].keys() & keys[1].keys()
+    assert len(both) > 200 and all(keys[0][w] == keys[1][w] for w in both)
+
+
 def test_near_duplicates_equal_brute_force(make_documents, odd_texts):
     base = prose(20, 300).split()
     edited = [" ".join(base[:k * 9] + [f"edit{k}"] + base[k * 9 + 1:]) for k in range(1, 30)]
@@ -158,6 +182,23 @@ def test_mix_reaches_its_targets(make_documents):
     assert mixed.count() == sum(len(r.positions) for r in rows) and "key" in mixed.columns
 
 
+def test_small_sources_stop_at_the_nearest_document(make_documents):
+    rows = mixing.mixing_report(make_documents([(k, prose(k, 50 + 10 * k), f"s{k // 3}") for k in range(24)]),
+                                mixing.falling_and_rising).collect()
+    for source in range(8):
+        own = [r for r in rows if r.doc_id // 3 == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2
+
+
+def test_mix_keeps_columns_named_like_its_own(make_documents):
+    names = ("target", "source_size", "positions", "position", "document", "segment")
+    documents = make_documents([(k, prose(k, 30), f"s{k % 3}") for k in range(30)])
+    named = documents.selectExpr("*", *(f"doc_id as {name}" for name in names))
+    mixed = mixing.mixed_documents(named, mixing.falling_and_rising)
+    assert mixed.columns == named.columns
+    assert all(r[name] == r.doc_id for r in mixed.collect() for name in names)
+
+
 def test_shares_stop_at_their_limits():
     assert mixing.share_out(10, {"a": 5, "b": 2, "c": 1}, {"a": 3, "b": 100, "c": 100}) == {
         "a": 3, "b": pytest.approx(14 / 3), "c": pytest.approx(7 / 3)}
