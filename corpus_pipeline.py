@@ -14,6 +14,8 @@ from hydrostream.llm.storage import saved
 from hydrostream.llm.tokens import default_tokenizer
 
 SEQUENCE_TOKENS = 2048
+#: Shorter than nearly every stretch of 50 words.
+PASSAGE_BYTES = 200
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that occur more than once."""
-    return repeated_text.without_repeats(docs)
+    """Cut out passages of some fifty words and more that occur more than once."""
+    return repeated_text.without_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
