@@ -41,7 +41,15 @@ def station_balance(measuring_log: DataFrame) -> DataFrame:
                       *balance_columns(F.col("_n"), F.col("_s"), F.col("_t")))
 
 
-def running_totals(flows: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def key_totals(flows: DataFrame) -> DataFrame:
+    """Count ``n``, truncated sum ``total`` and greatest time ``latest`` per key."""
+    return flows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("measuring_int").cast("bigint").alias("total"),
+        F.max("measured").alias("latest"))
+
+
+def running_totals(flows: DataFrame, segment_rows: int = SEGMENT_ROWS,
+                   earlier: DataFrame | None = None) -> DataFrame:
     """Running count, truncated sum and greatest time per key, in seq order.
 
     ``flows`` holds ``key, seq, measuring_int, measured`` and one row per
@@ -49,7 +57,8 @@ def running_totals(flows: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFr
     offsets: each segment is totalled, the totals are accumulated across
     segments, and only then are the rows of one segment ordered, in their
     own task.  The result is exact; no task orders more than one segment.
-    Adds ``count``, ``total`` and ``latest`` (a timestamp).
+    Adds ``count``, ``total`` and ``latest`` (a timestamp).  ``earlier`` has
+    the totals (see ``key_totals``) that the running values go on from.
     """
     seg = F.floor(F.col("seq") / F.lit(segment_rows)).cast("bigint")
     rows = flows.withColumn("_seg", seg)
@@ -63,6 +72,12 @@ def running_totals(flows: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFr
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"),
         F.max("_t").over(before).alias("_t0"))
+    if earlier is not None:
+        before_all = earlier.select("key", F.col("n").alias("_n1"), F.col("total").alias("_s1"),
+                                    F.col("latest").alias("_t1"))
+        carried = carried.join(before_all, "key", "left").select(
+            "key", "_seg", (F.col("_n0") + F.coalesce("_n1", F.lit(0))).alias("_n0"),
+            (F.col("_s0") + F.coalesce("_s1", F.lit(0))).alias("_s0"), F.greatest("_t0", "_t1").alias("_t0"))
     within = Window.partitionBy("key", "_seg").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     joined = rows.join(carried, ["key", "_seg"])

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from hydrostream.operators import balances, offsets, records, tables
 from hydrostream.operators.readings import route_tags
+from hydrostream.plans import batches
+from hydrostream.plans.batches import QUARANTINE
 from hydrostream.schemas import GEO_BALANCE
 from hydrostream.sinks import files
 from hydrostream.sources.logs import distinct_records
 
-QUARANTINE = "quarantine"
 ENVELOPE_DDL = "partition int, seq bigint, key string, value string, arrival timestamp"
 
 
@@ -63,21 +64,30 @@ def read_routes(spark: SparkSession, path: str) -> DataFrame:
         F.col("output").alias("route"), "partition", "seq", "key", "value", "arrival")
 
 
-def balance_log_job(measuring_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
-    """Write the balance log (one document per keyed flow reading) and the quarantine.
+def balance_log_job(measuring_log: DataFrame, out_dir: str, batch: int = 0) -> dict[str, str]:
+    """Continue the balance log with a batch of records, and write its quarantine.
 
-    The balance log is appended as ``batch_id``; re-running the same batch
-    replaces its rows, so no balance version is written twice.
+    The first batch is 0, and each later one goes on counting where the one
+    before it stopped; records that an earlier batch had are left out.  Running
+    the latest batch again replaces its rows, so no balance version is written
+    twice.  Files in the order of their names hold each key's log in order.
     """
-    log = balances.balance_log(measuring_log)
-    out = log.select(F.col("code").alias("key"), "value", "code", "seq", "count", "measuring",
-                     "date_measuring")
-    bpath = os.path.join(out_dir, "balance_log")
-    files.append_batch(out, bpath, batch_id)
-    qpath = os.path.join(out_dir, QUARANTINE)
-    rejects = records.validate_records(measuring_log)
-    files.append_batch(rejects, qpath, batch_id)
-    return {"balance_log": bpath, QUARANTINE: qpath}
+    paths = {name: os.path.join(out_dir, name) for name in ("balance_log", QUARANTINE)}
+    with batches.fresh_readings(measuring_log, out_dir, batch) as fresh:
+        flows = batches.keyed_flows(fresh)
+        batches.write_balance_log(flows, out_dir, paths["balance_log"], batch)
+        batches.totals_table(out_dir).add(balances.key_totals(flows), batch)
+        files.append_batch(fresh.where(F.col("reason").isNotNull()).select(
+            "partition", "seq", "key", "value", "reason"), paths[QUARANTINE], batch)
+    return paths
+
+
+def decode_registry_job(registry_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
+    """Write the registry records' fields, and those that can't be decoded to quarantine."""
+    paths = {"registry": os.path.join(out_dir, "registry"), QUARANTINE: os.path.join(out_dir, QUARANTINE)}
+    files.append_batch(records.decode_registry(registry_log), paths["registry"], batch_id)
+    files.append_batch(records.registry_rejects(registry_log), paths[QUARANTINE], batch_id)
+    return paths
 
 
 def read_balance_log(spark: SparkSession, path: str) -> DataFrame:

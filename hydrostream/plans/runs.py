@@ -28,6 +28,12 @@ def route_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_routes(spark, paths["readings"])
 
 
+def decode_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded registry records; what can't be decoded is set aside beside them."""
+    paths = jobs.decode_registry_job(registry_log(spark, tables_dir), work_dir(spark, "decode_registry"))
+    return spark.read.parquet(paths["registry"]).drop("batch_id")
+
+
 def write_flow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = route_readings_job(spark, tables_dir)
     return routes.where(F.col("route") == "flow").select("key", "value")
@@ -51,7 +57,7 @@ def _balance_log(spark: SparkSession, tables_dir: str, reruns: int = 1) -> str:
     out = work_dir(spark, "balance_log_job")
     log = measuring_log(spark, tables_dir)
     for _ in range(reruns):
-        paths = jobs.balance_log_job(log, out, batch_id="0")
+        paths = jobs.balance_log_job(log, out)
     return paths["balance_log"]
 
 

@@ -5,12 +5,14 @@
 * ``write_version`` keeps every published version of a keyed table; readers
   take the highest version per key (``read_latest``).  The version comes from
   the run, so retrying an old run never makes its documents the latest.
-* ``write_kafka`` publishes ``key, value`` rows to a topic (needs the
+* ``kafka_topics`` publishes ``topic, key, value`` rows (needs the
   ``spark-sql-kafka`` package).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,13 @@ def read_latest(spark: SparkSession, path: str, key: str = "key") -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
-    """Publish ``key, value`` string rows to a Kafka topic."""
-    (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
-     .write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())
+def kafka_topics(servers: str, **options: str) -> Callable[[DataFrame, int], None]:
+    """A function that sends (topic, key, value) rows to their Kafka topics, in row order.
+
+    A batch sent twice is there twice: Kafka has no batches to replace.
+    """
+    def send(records: DataFrame, batch: int) -> None:
+        (records.write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("kafka.enable.idempotence", "true").options(**options).save())
+
+    return send

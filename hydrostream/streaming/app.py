@@ -5,8 +5,7 @@ stream the logs through a query with an ``availableNow`` trigger (every
 file present, then stop), and return what the query wrote as a batch
 DataFrame.  Each run gets fresh output and checkpoint folders under the
 session's checkpoint root.  ``station_stream_app`` runs the whole
-application: routing, balance log and geo balances, each with its own
-checkpoint, resumable after a stop.
+application, with routing, balance log and geo balances, as one query.
 """
 
 from __future__ import annotations
@@ -16,9 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.operators.balances import balance_json
-from hydrostream.operators.tables import geo_json
 from hydrostream.session import configure_session, work_dir
+from hydrostream.plans import batches
 from hydrostream.sinks import files
 from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG, read_log_stream
 from hydrostream.streaming import queries as Q
@@ -53,21 +51,21 @@ def run_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _prepare(spark, "stream_quarantine")
     Q.start_quarantine(log_stream(spark, tables_dir, MEASURING_LOG),
                        log_stream(spark, tables_dir, REGISTRY_LOG), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def run_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _prepare(spark, "stream_late_readings")
     Q.start_late_readings(log_stream(spark, tables_dir, MEASURING_LOG), out, ckpt) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def run_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _prepare(spark, "stream_dedup_readings")
     Q.start_dedup_readings(log_stream(spark, tables_dir, MEASURING_LOG), out, ckpt) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def run_station_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +95,8 @@ def run_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _prepare(spark, "stream_running_balance")
     Q.start_running_balance(log_stream(spark, tables_dir, MEASURING_LOG), out, ckpt) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select(
+        "code", "seq", "count", "measuring", "date_measuring")
 
 
 def run_daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,33 +113,12 @@ def run_reading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def start_application(readings: DataFrame, registry: DataFrame, root: str, trigger=None) -> list:
-    """Start the queries of the station application under ``root``.
-
-    Routing (flow, high-pH and quarantine outputs), the balance log, the geo
-    balance table and the rejected registry records each keep their own
-    checkpoint, so any of them resumes on its own after a stop.
-    """
-    return [
-        Q.start_route_readings(readings, os.path.join(root, "routes"),
-                               Q.checkpoint_of(root, "routes"), trigger),
-        Q.start_running_balance(readings, os.path.join(root, "balance_log"),
-                                Q.checkpoint_of(root, "balance_log"), trigger),
-        Q.start_geo_balances(readings, registry, os.path.join(root, "geo"),
-                             Q.checkpoint_of(root, "geo"), trigger),
-        Q.start_registry_rejects(registry, os.path.join(root, "registry_rejects"),
-                                 Q.checkpoint_of(root, "registry_rejects"), trigger),
-    ]
-
-
 def application_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Invalid records of both logs that the application set aside, with their reason."""
-    columns = ["source", "partition", "seq", "key", "value", "arrival", "reason"]
-    readings = spark.read.parquet(os.path.join(root, "routes")).where("output = 'quarantine'").withColumn(
-        "source", F.lit("measuring_log"))
-    registry = spark.read.schema(
-        "source string, partition int, seq bigint, key string, value string, arrival timestamp, "
-        "reason string").parquet(os.path.join(root, "registry_rejects"))
+    readings = spark.read.schema(batches.ROUTES).parquet(os.path.join(root, "routes")).where(
+        F.col("output") == batches.QUARANTINE).withColumn("source", F.lit(MEASURING_LOG))
+    registry = spark.read.schema(batches.REJECTS).parquet(os.path.join(root, "registry_rejects"))
+    columns = [c for c in registry.columns if c != "batch_id"]
     return readings.select(columns).unionByName(registry.select(columns))
 
 
@@ -150,25 +128,39 @@ def application_outputs(spark: SparkSession, root: str) -> DataFrame:
     Routes and balance log rows as appended; geo rows as the latest document
     written per code.
     """
-    routes = spark.read.parquet(os.path.join(root, "routes")).where(
-        F.col("output") != "quarantine").select("output", "key", "value")
-    bal = spark.read.parquet(os.path.join(root, "balance_log"))
-    bal = bal.select(F.lit("balance").alias("output"), F.col("code").alias("key"),
-                     balance_json(F.col("code"), F.col("count"), F.col("measuring"),
-                                  F.col("date_measuring")).alias("value"))
-    geo = files.read_latest(spark, os.path.join(root, "geo"), "code")
-    geo = geo.select(F.lit("geo").alias("output"), F.col("code").alias("key"),
-                     geo_json(F.col("code"), F.col("count"), F.col("measuring"),
-                              F.col("date_measuring"), F.col("location")).alias("value"))
-    return routes.unionByName(bal).unionByName(geo)
+    return last_of_each(batches.written_documents(spark, root), "output", "geo")
+
+
+def last_of_each(documents: DataFrame, column: str, kept_current: str) -> DataFrame:
+    """(column, key, value) of all documents; of those kept current only each key's last."""
+    current = F.col(column) == kept_current
+    last = documents.where(current).groupBy(column, "key").agg(F.max_by("value", "batch").alias("value"))
+    return documents.where(~current).select(column, "key", "value").unionByName(last)
 
 
 def station_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole application over the landed logs and return its outputs."""
     configure_session(spark)
     root = work_dir(spark, "station_stream_app")
-    running = start_application(log_stream(spark, tables_dir, MEASURING_LOG),
-                                log_stream(spark, tables_dir, REGISTRY_LOG), root)
-    for query in running:
-        query.awaitTermination()
+    Q.start_application(log_stream(spark, tables_dir, MEASURING_LOG),
+                        log_stream(spark, tables_dir, REGISTRY_LOG), root).awaitTermination()
     return application_outputs(spark, root)
+
+
+def publish_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both logs through the application into landed topics, and read these back.
+
+    Topics land as files here; with ``sinks.files.kafka_topics`` the same records
+    go to Kafka.
+    """
+    configure_session(spark)
+    root = work_dir(spark, "publish_topics_job")
+    topics = os.path.join(root, "topics")
+
+    def land(records: DataFrame, batch: int) -> None:
+        files.append_batch(records, topics, batch, split_by="topic")
+
+    Q.start_application(log_stream(spark, tables_dir, MEASURING_LOG),
+                        log_stream(spark, tables_dir, REGISTRY_LOG), root, send=land).awaitTermination()
+    landed = spark.read.schema("key string, value string, batch_id int, topic string").parquet(topics)
+    return last_of_each(landed.withColumnRenamed("batch_id", "batch"), "topic", batches.TOPICS["geo"])

@@ -2,156 +2,147 @@
 
 Every query takes streaming DataFrames in the record envelope (from
 ``read_log_stream`` or ``read_kafka``) and a checkpoint folder, so a stopped
-query resumes where it left off.  Sinks:
-
-* appended outputs go to Parquet file sinks, which commit each micro-batch
-  exactly once through their own log;
-* tables kept current (``update`` mode) go through ``foreachBatch`` into a
-  versioned table: micro-batch n writes ``version=n`` and a retried batch
-  rewrites the same version (see ``hydrostream.sinks.files``).
-
-Rows landed twice under the same (partition, seq) are dropped with a
-streaming deduplication keyed on (partition, seq).  Its state holds two
-numbers per record; ``dedup_horizon`` bounds it with an arrival watermark
-when copies are known to land within that horizon.
+query resumes where it left off.
+
+Outputs that count every reading for ever work on whole micro-batches, with the
+steps of ``plans.batches``: a micro-batch is decoded once, copies of records
+read before are recognised by one bit per record, and running totals go on
+from those of earlier micro-batches.  What micro-batch n writes carries its
+number, so a retried one replaces it.  Outputs with event-time windows use
+Spark's own streaming state, which goes when the watermark passes.
 """
 
 from __future__ import annotations
 
 import os
-import sys
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hydrostream.functions import instants
 from hydrostream.operators import balances, records, tables
-from hydrostream.operators.readings import route_tags
+from hydrostream.plans import batches
 from hydrostream.sinks import files
+from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG
 
 
-def drop_landed_twice(df: DataFrame, keys: list[str] | None = None,
-                      dedup_horizon: str | None = None) -> DataFrame:
-    keys = keys or ["partition", "seq"]
-    if dedup_horizon:
-        return df.withWatermark("arrival", dedup_horizon).dropDuplicatesWithinWatermark(keys)
-    return df.dropDuplicates(keys)
-
-
-def _append(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None,
-            trigger: dict | None = None):
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    return (df.writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _versioned(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
-               trigger: dict | None = None, keep=None):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = keep(batch) if keep else batch
-        files.write_version(rows, path, batch_id)
-    return (df.writeStream.outputMode(mode).foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint)
+def _each_batch(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None],
+                trigger: dict | None = None):
+    """Hand every micro-batch to ``process`` with its number."""
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-# --- routing, quarantine, alerts ---------------------------------------------
+def _tables(checkpoint: str) -> str:
+    """Folder of the state tables that belong to a checkpoint."""
+    return os.path.join(checkpoint, "application")
 
-def route_stream(readings: DataFrame) -> DataFrame:
-    """Outputs of each record: quarantine (with reason) or its routes."""
-    decoded = records.decode_readings(readings).select(
-        "partition", "seq", "key", "value", "arrival", "reason", "type_measuring", "measuring")
-    decoded = drop_landed_twice(decoded)
-    outputs = F.when(F.col("reason").isNotNull(), F.array(F.lit("quarantine"))) \
-        .otherwise(route_tags())
-    return decoded.select(F.explode(outputs).alias("output"),
-                          "partition", "seq", "key", "value", "arrival", "reason")
 
+def both_logs(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Both logs as one stream, told apart by ``log``."""
+    return readings.withColumn("log", F.lit(MEASURING_LOG)).unionByName(
+        registry.withColumn("log", F.lit(REGISTRY_LOG)))
 
-def start_route_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    """Append every routed record to ``out_path/output=<route>``."""
-    return _append(route_stream(readings), out_path, checkpoint, "output", trigger)
+
+def parted(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The measurements and the registrations of a micro-batch of both logs."""
+    return tuple(batch.where(F.col("log") == log).drop("log") for log in (MEASURING_LOG, REGISTRY_LOG))
 
 
-def registry_rejects_stream(registry: DataFrame) -> DataFrame:
-    rejects = records.parse_registry(registry).withColumn("reason", records.registry_reason()) \
-        .where(F.col("reason").isNotNull())
-    return rejects.select(F.lit("registry_log").alias("source"), "partition", "seq", "key", "value",
-                          "arrival", "reason")
+# --- the application and its single outputs ------------------------------------
 
+def start_application(readings: DataFrame, registry: DataFrame, root: str, trigger=None,
+                      send: Callable[[DataFrame, int], None] | None = None):
+    """Run the whole station application as one query (see ``plans.batches``).
 
-def quarantine_stream(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    m = records.decode_readings(readings).where(F.col("reason").isNotNull()).select(
-        F.lit("measuring_log").alias("source"), "partition", "seq", "key", "value", "arrival",
-        "reason")
-    return drop_landed_twice(m.unionByName(registry_rejects_stream(registry)), ["source", "partition", "seq"])
+    ``send`` gets each micro-batch's records for the message topics and its
+    number; ``sinks.files.kafka_topics`` makes one for Kafka.
+    """
+    def process(batch: DataFrame, number: int) -> None:
+        batches.run_application(*parted(batch), root, number)
+        if send:
+            batches.publish(batch.sparkSession, root, number, send)
+    return _each_batch(both_logs(readings, registry), checkpoint_of(root, "application"), process, trigger)
 
 
-def start_registry_rejects(registry: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    """Append every registry record that cannot be decoded, with its reason."""
-    return _append(drop_landed_twice(registry_rejects_stream(registry)), out_path, checkpoint, None, trigger)
+def start_route_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
+    """Append every routed or invalid record, split by ``output``."""
+    def process(batch: DataFrame, number: int) -> None:
+        with batches.fresh_readings(batch, _tables(checkpoint), number) as fresh:
+            batches.write_routes(fresh, out_path, number)
+    return _each_batch(readings, checkpoint, process, trigger)
 
 
 def start_quarantine(readings: DataFrame, registry: DataFrame, out_path: str, checkpoint: str,
                      trigger=None):
-    return _append(quarantine_stream(readings, registry), out_path, checkpoint, None, trigger)
+    """Append the invalid records of both logs, with their reason."""
+    def process(batch: DataFrame, number: int) -> None:
+        measured, registered = parted(batch)
+        rejects = batches.registry_rejects(registered, _tables(checkpoint), number)
+        with batches.fresh_readings(measured, _tables(checkpoint), number) as fresh:
+            invalid = fresh.where(F.col("reason").isNotNull()).select(F.col("log").alias("source"), *rejects.columns[1:])
+            files.append_batch(invalid.unionByName(rejects), out_path, number)
+    return _each_batch(both_logs(readings, registry), checkpoint, process, trigger)
+
+
+def start_late_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None, hours: float = 1.0):
+    """Append valid readings that came more than ``hours`` after they were measured."""
+    def process(batch: DataFrame, number: int) -> None:
+        micros = F.unix_micros("arrival") - F.unix_micros("measured")
+        with batches.fresh_readings(batch, _tables(checkpoint), number) as fresh:
+            late = fresh.where(F.col("reason").isNull() & F.col("date_valid")
+                               & (micros > F.lit(int(hours * 3600 * 1_000_000))))
+            files.append_batch(late.select(
+                "partition", "seq", "key", "type_measuring", "measured", "arrival",
+                F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")), out_path, number)
+    return _each_batch(readings, checkpoint, process, trigger)
 
 
-def late_stream(readings: DataFrame, hours: float = 1.0) -> DataFrame:
-    decoded = records.decode_readings(readings)
-    micros = F.unix_micros("arrival") - F.unix_micros("measured")
-    late = decoded.where(F.col("reason").isNull() & F.col("date_valid")
-                         & (micros > F.lit(int(hours * 3600 * 1_000_000))))
-    return drop_landed_twice(late.select(
-        "partition", "seq", "key", "type_measuring", "measured", "arrival",
-        F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
-
-
-def start_late_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    return _append(late_stream(readings), out_path, checkpoint, None, trigger)
-
-
-def dedup_stream(readings: DataFrame) -> DataFrame:
-    """First copy of every distinct (key, payload) among valid records.
+def start_station_balance(readings: DataFrame, table_path: str, checkpoint: str, trigger=None):
+    """Write each micro-batch's changed balances as a new table version.
 
-    The state remembers a SHA-256 of the payload, not the payload itself.
+    No window, no watermark: nothing expires, and late readings count.
     """
-    valid = records.decode_readings(readings).where(F.col("reason").isNull()).select(
-        "key", "value", F.sha2("value", 256).alias("_h"))
-    return valid.dropDuplicates(["key", "_h"]).select("key", "value")
-
-
-def start_dedup_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    return _append(dedup_stream(readings), out_path, checkpoint, None, trigger)
+    def process(batch: DataFrame, number: int) -> None:
+        root = _tables(checkpoint)
+        with batches.fresh_readings(batch, root, number) as fresh:
+            flows = batches.keyed_flows(fresh)
+            batches.totals_table(root).add(balances.key_totals(flows), number)
+            codes = flows.select(F.col("key").alias("code")).distinct()
+            files.write_version(batches.current_balances(codes, root, number), table_path, number)
+    return _each_batch(readings, checkpoint, process, trigger)
 
 
-# --- keyed state ----------------------------------------------------------
-
-def _flows(readings: DataFrame, *columns: str) -> DataFrame:
-    decoded = records.decode_readings(readings)
-    flows = decoded.where(F.col("reason").isNull() & F.col("key").isNotNull() & records.is_flow())
-    return drop_landed_twice(flows.select("partition", "seq", "key", "arrival", *columns))
-
-
-def station_balance_stream(readings: DataFrame) -> DataFrame:
-    """Balance per key kept for ever: no window, no watermark, nothing expires."""
-    flows = _flows(readings, "measuring_int", "measured")
-    agg = flows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("measuring_int").alias("_s"),
-        F.max("measured").alias("_t"))
-    return agg.select(F.col("key").alias("code"),
-                      *balances.balance_columns(F.col("_n"), F.col("_s"), F.col("_t")))
+def start_running_balance(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
+    """Append one balance row per flow reading, going on from earlier micro-batches."""
+    def process(batch: DataFrame, number: int) -> None:
+        root = _tables(checkpoint)
+        with batches.fresh_readings(batch, root, number) as fresh:
+            flows = batches.keyed_flows(fresh)
+            batches.write_balance_log(flows, root, out_path, number)
+            batches.totals_table(root).add(balances.key_totals(flows), number)
+    return _each_batch(readings, checkpoint, process, trigger)
 
 
-def start_station_balance(readings: DataFrame, table_path: str, checkpoint: str, trigger=None):
-    """Write each micro-batch's changed balances as a new table version."""
-    return _versioned(station_balance_stream(readings), table_path, checkpoint, trigger=trigger)
+def start_geo_balances(readings: DataFrame, registry: DataFrame, table_path: str,
+                       checkpoint: str, trigger=None):
+    """Keep geo balances current as either side changes; a micro-batch writes
+    the new row of every station that changed and has both sides."""
+    def process(batch: DataFrame, number: int) -> None:
+        root = _tables(checkpoint)
+        measured, registered = parted(batch)
+        with batches.fresh_readings(measured, root, number) as fresh:
+            flows = batches.keyed_flows(fresh)
+            batches.totals_table(root).add(balances.key_totals(flows), number)
+            batches.write_geo_balances(flows, registered, root, table_path, number)
+    return _each_batch(both_logs(readings, registry), checkpoint, process, trigger)
 
 
 def latest_registry_stream(registry: DataFrame) -> DataFrame:
@@ -163,91 +154,48 @@ def latest_registry_stream(registry: DataFrame) -> DataFrame:
 
 
 def start_latest_registry(registry: DataFrame, table_path: str, checkpoint: str, trigger=None):
-    return _versioned(latest_registry_stream(registry), table_path, checkpoint, trigger=trigger)
-
-
-def geo_balance_stream(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """One keyed aggregate over both logs: readings feed count, sum and time,
-    registry records feed the latest location.  Each side's columns are null
-    on the other side's rows, so every aggregate sees only its own side."""
-    flows = _flows(readings, "measuring_int", "measured").select(
-        F.col("key").alias("code"), "measuring_int", "measured",
-        F.lit(None).cast("struct<arrival:timestamp,partition:int,seq:bigint,"
-                         "latitude:string,longitude:string>").alias("_reg"))
-    reg = tables.registry_versions(registry).select(
-        "code", F.lit(None).cast("bigint").alias("measuring_int"),
-        F.lit(None).cast("timestamp").alias("measured"),
-        F.struct("arrival", "partition", "seq", "latitude", "longitude").alias("_reg"))
-    agg = flows.unionByName(reg).groupBy("code").agg(
-        F.count("measuring_int").alias("_n"), F.sum("measuring_int").alias("_s"),
-        F.max("measured").alias("_t"), F.max("_reg").alias("_r"))
-    return agg.select("code", "_n", *balances.balance_columns(F.col("_n"), F.col("_s"), F.col("_t")),
-                      tables.location(F.col("_r.latitude"), F.col("_r.longitude")).alias("location"),
-                      F.col("_r").isNotNull().alias("_registered"))
-
-
-def _with_both_sides(batch: DataFrame) -> DataFrame:
-    return batch.where((F.col("_n") > 0) & F.col("_registered")).drop("_n", "_registered")
+    """Write each micro-batch's changed registry rows as a new table version."""
+    def upsert(batch: DataFrame, number: int) -> None:
+        files.write_version(batch, table_path, number)
+    return (latest_registry_stream(registry).writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def start_geo_balances(readings: DataFrame, registry: DataFrame, table_path: str,
-                       checkpoint: str, trigger=None):
-    """Keep geo balances current as either side changes; a micro-batch writes
-    the new row of every station that changed and has both sides."""
-    return _versioned(geo_balance_stream(readings, registry), table_path, checkpoint,
-                      trigger=trigger, keep=_with_both_sides)
+# --- resent payloads ------------------------------------------------------------
 
+def dedup_stream(readings: DataFrame) -> DataFrame:
+    """First copy of every distinct (key, payload) among valid records.
 
-# The per-station function below runs in Python workers.  It is shipped by
-# value, so executors need only pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    The state remembers a SHA-256 of the payload, not the payload itself.
+    """
+    valid = records.decode_readings(readings).where(F.col("reason").isNull()).select(
+        "key", "value", F.sha2("value", 256).alias("_h"))
+    return valid.dropDuplicates(["key", "_h"]).select("key", "value")
 
-RUNNING_OUTPUT = "code string, seq bigint, count bigint, total bigint, latest_us bigint"
-RUNNING_STATE = "n bigint, total bigint, latest_us bigint"
 
+def start_dedup_readings(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
+    return _append(dedup_stream(readings), out_path, checkpoint, trigger)
 
-def _running_rows(key, batches, state):
-    """Running values of one station over this micro-batch, after its stored state."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    n0, s0, t0 = state.get if state.exists else (0, 0, None)
-    counts = n0 + np.arange(1, len(frame) + 1, dtype="int64")
-    totals = s0 + frame["measuring_int"].astype("int64").cumsum().to_numpy()
-    latest = frame["measured_us"].astype("int64").cummax().to_numpy()
-    if t0 is not None:
-        latest = np.maximum(latest, t0)
-    state.update((int(counts[-1]), int(totals[-1]), int(latest[-1])))
-    yield pd.DataFrame({"code": key[0], "seq": frame["seq"].to_numpy(), "count": counts,
-                        "total": totals, "latest_us": latest})
 
+# --- event-time windows -----------------------------------------------------
 
-def running_balance_stream(readings: DataFrame) -> DataFrame:
-    """One balance row per flow reading, from per-station state that survives restarts.
+def _timed_flows(readings: DataFrame, lateness: str, *columns: str) -> DataFrame:
+    """Keyed flow readings, each record once, with a watermark on ``measured``.
 
-    Window functions are not available on streams, so the running values come
-    from ``applyInPandasWithState``; only one station's rows of one
-    micro-batch meet in a Python worker.
+    Copies have equal times, so their state goes when the watermark passes.
     """
-    flows = _flows(readings, "measuring_int", "measured").select(
-        "key", "seq", "measuring_int", F.unix_micros("measured").alias("measured_us"))
-    rows = flows.groupBy("key").applyInPandasWithState(
-        _running_rows, RUNNING_OUTPUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    return rows.select(
-        "code", "seq", "count", F.col("total").alias("measuring"),
-        instants.format_instant(F.greatest(F.timestamp_micros("latest_us"), instants.epoch()))
-        .alias("date_measuring"))
-
-
-def start_running_balance(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    return _append(running_balance_stream(readings), out_path, checkpoint, None, trigger)
-
+    decoded = records.decode_readings(readings)
+    flows = decoded.where(F.col("reason").isNull() & F.col("key").isNotNull() & records.is_flow())
+    return flows.select("partition", "seq", "key", "measured", *columns).withWatermark(
+        "measured", lateness).dropDuplicates(["partition", "seq", "measured"])
 
-# --- event-time windows -----------------------------------------------------
 
 def daily_flow_stream(readings: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Daily flow balance per station on event time; a day closes once the
     watermark passes its end plus ``lateness`` and its state is dropped."""
-    flows = _flows(readings, "measuring_int", "measured")
-    agg = (flows.withWatermark("measured", lateness)
+    flows = _timed_flows(readings, lateness, "measuring_int")
+    agg = (flows
            .groupBy("key", F.window("measured", "1 day").alias("_w"))
            .agg(F.count(F.lit(1)).alias("count"), F.sum("measuring_int").alias("measuring"),
                 F.max("measured").alias("_t")))
@@ -257,15 +205,15 @@ def daily_flow_stream(readings: DataFrame, lateness: str = "2 days") -> DataFram
 
 
 def start_daily_flow(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    return _append(daily_flow_stream(readings), out_path, checkpoint, None, trigger)
+    return _append(daily_flow_stream(readings), out_path, checkpoint, trigger)
 
 
 def reading_sessions_stream(readings: DataFrame, silence: str = "2 hours",
                             lateness: str = "1 day") -> DataFrame:
     """Sessions of flow readings per station; a session closes after ``silence``
     without readings, which marks the start of an outage."""
-    flows = _flows(readings, "measured")
-    agg = (flows.withWatermark("measured", lateness)
+    flows = _timed_flows(readings, lateness)
+    agg = (flows
            .groupBy("key", F.session_window("measured", silence).alias("_s"))
            .agg(F.count(F.lit(1)).alias("readings"), F.min("measured").alias("first_reading"),
                 F.max("measured").alias("last_reading")))
@@ -274,7 +222,7 @@ def reading_sessions_stream(readings: DataFrame, silence: str = "2 hours",
 
 
 def start_reading_sessions(readings: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    return _append(reading_sessions_stream(readings), out_path, checkpoint, None, trigger)
+    return _append(reading_sessions_stream(readings), out_path, checkpoint, trigger)
 
 
 def checkpoint_of(root: str, name: str) -> str:

@@ -73,8 +73,7 @@ def test_application_resumes_and_sets_invalid_records_aside(spark, tmp_path):
     os.makedirs(reg)
 
     def run():
-        for query in app.start_application(_stream(spark, meas), _stream(spark, reg), root):
-            query.awaitTermination()
+        Q.start_application(_stream(spark, meas), _stream(spark, reg), root).awaitTermination()
 
     _land(spark, meas, "b1", [("A", _reading("A", 1), 0, 0, 1), ("A", "{broken", 0, 1, 2)])
     _land(spark, reg, "b1", [("A", '{"code":"A","latitude":"1","longitude":"2"}', 0, 0, 0),
