@@ -66,7 +66,7 @@ def fresh_readings(readings: DataFrame, root: str, batch: int) -> Iterator[DataF
     """
     decoded = distinct_records(records.decode_readings(readings).select(
         F.lit(MEASURING_LOG).alias("log"), "partition", "seq", "key", "value", "arrival", "reason",
-        "type_measuring", "measuring", "measuring_int", "date_valid", "measured"))
+        "type_measuring", F.when(F.col("has_measuring"), F.col("measuring")).alias("measuring"), "measuring_int", "date_valid", "measured"))
     seen = seen_table(root)
     fresh = state.unseen(decoded, seen, batch).persist()
     try:
@@ -76,9 +76,9 @@ def fresh_readings(readings: DataFrame, root: str, batch: int) -> Iterator[DataF
         fresh.unpersist()
 
 
-def keyed_flows(fresh: DataFrame) -> DataFrame:
+def keyed_flows(fresh: DataFrame, *columns: str) -> DataFrame:
     return fresh.where(F.col("reason").isNull() & F.col("key").isNotNull() & records.is_flow()).select(
-        "partition", "seq", "key", "measuring_int", "measured")
+        "partition", "seq", "key", "measuring_int", "measured", *columns)
 
 
 def write_routes(fresh: DataFrame, path: str, batch: int) -> None:

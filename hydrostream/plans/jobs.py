@@ -12,14 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.operators import balances, offsets, records, tables
+from hydrostream.operators import balances, history, offsets, records, tables
 from hydrostream.operators.readings import route_tags
 from hydrostream.plans import batches
 from hydrostream.plans.batches import QUARANTINE
 from hydrostream.schemas import GEO_BALANCE
-from hydrostream.sinks import files
+from hydrostream.sinks import files, state
 from hydrostream.sources.logs import distinct_records
 
+REJECTED = ["partition", "seq", "key", "value", "arrival", "reason"]
 ENVELOPE_DDL = "partition int, seq bigint, key string, value string, arrival timestamp"
 
 
@@ -82,6 +83,48 @@ def balance_log_job(measuring_log: DataFrame, out_dir: str, batch: int = 0) -> d
     return paths
 
 
+def located_readings_job(measuring_log: DataFrame, registry_log: DataFrame, out_dir: str,
+                         batch: int = 0) -> dict[str, str]:
+    """Add a batch of valid readings, with their stations' places, to the reading history.
+
+    ``registry_log`` is the whole log so far.  Later moves leave readings where
+    they were.  Readings that an earlier batch had are left out, and running
+    the latest batch again replaces it, so none is there twice.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("located_readings", QUARANTINE)}
+    with batches.fresh_readings(measuring_log, out_dir, batch) as fresh:
+        readings = fresh.where(F.col("reason").isNull()).select(
+            "partition", "seq", F.col("key").alias("code"), "measured", "type_measuring", "measuring")
+        files.append_batch(history.located(readings, registry_log), paths["located_readings"], batch)
+        rejects = fresh.where(F.col("reason").isNotNull()).select(F.col("log").alias("source"), *REJECTED)
+        registered = records.registry_rejects(registry_log).select(F.lit("registry_log").alias("source"), *REJECTED)
+        files.append_batch(rejects, os.path.join(paths[QUARANTINE], "measuring_log"), batch)
+        files.append_batch(registered, os.path.join(paths[QUARANTINE], "registry_log"), 0)
+    return paths
+
+
+def daily_balances_job(measuring_log: DataFrame, out_dir: str, night: int = 0) -> str:
+    """Publish the daily flow balances that a night's arrivals changed, as new versions.
+
+    Nights are numbered from 0 and hold whole dates of arrival, in order.  Days
+    without new readings are neither read nor written again, and every
+    earlier version stays.  Running the latest night again replaces its own.
+    """
+    path = os.path.join(out_dir, "daily_balances")
+    published = state.StateTable(
+        os.path.join(out_dir, "state", "daily"),
+        "key string, day date, n bigint, total bigint, latest timestamp, versions bigint",
+        {"n": F.sum, "total": F.sum, "latest": F.max, "versions": F.sum})
+    with batches.fresh_readings(measuring_log, out_dir, night) as fresh:
+        flows = batches.keyed_flows(fresh, "arrival").withColumn("day", F.to_date("measured"))
+        earlier = published.before(flows.sparkSession, night, flows)
+        files.append_batch(history.daily_versions(flows, earlier), path, night)
+        published.add(flows.groupBy("key", "day").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("measuring_int").cast("bigint").alias("total"),
+            F.max("measured").alias("latest"), F.count_distinct(F.to_date("arrival")).alias("versions")), night)
+    return path
+
+
 def decode_registry_job(registry_log: DataFrame, out_dir: str, batch_id: str = "0") -> dict[str, str]:
     """Write the registry records' fields, and those that can't be decoded to quarantine."""
     paths = {"registry": os.path.join(out_dir, "registry"), QUARANTINE: os.path.join(out_dir, QUARANTINE)}

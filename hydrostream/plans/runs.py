@@ -157,3 +157,19 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_geo_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published geo balance documents, decoded as their consumers do."""
     return jobs.read_geo_documents(write_geo_balances(spark, tables_dir))
+
+
+def located_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading history with each station's place at the time."""
+    paths = jobs.located_readings_job(measuring_log(spark, tables_dir), registry_log(spark, tables_dir),
+                                      work_dir(spark, "located_readings_job"))
+    return spark.read.parquet(paths["located_readings"]).drop("batch_id")
+
+
+def daily_balance_restatements(spark: SparkSession, tables_dir: str, split: str = MERGE_SPLIT) -> DataFrame:
+    """Every published version of the daily balances: the backlog up to ``split``, then the rest."""
+    log, out = measuring_log(spark, tables_dir), work_dir(spark, "daily_balance_restatements")
+    cut = F.to_timestamp(F.lit(split))
+    jobs.daily_balances_job(log.where(F.col("arrival") < cut), out, 0)
+    path = jobs.daily_balances_job(log.where(F.col("arrival") >= cut), out, 1)
+    return spark.read.parquet(path).drop("batch_id")

@@ -1,13 +1,15 @@
 """The application over several batches: copies, continued balances, retries and topics."""
 
+import datetime as dt
 import glob
 import json
 import random
+import statistics
 
 from conftest import make_log
 from pyspark.sql import functions as F
 
-from hydrostream.operators import balances
+from hydrostream.operators import balances, sketches
 from hydrostream.plans import batches, jobs
 from hydrostream.sinks import files, state
 
@@ -101,3 +103,64 @@ def test_topics_get_their_records_in_order(spark, tmp_path):
     assert [json.loads(v)["count"] for v in by_key["kstream-qbalace-registry-geo", "A"]] == [
         sum(r[1] == "A" for r in readings[:15]), sum(r[1] == "A" for r in keyed)]
     assert len(by_key) == 7
+
+
+def test_readings_stand_where_their_station_was(spark, tmp_path):
+    """Equal arrivals, moves, times before 1970 and readings without key or time; all made up."""
+    pick = random.Random(6)
+
+    def moment():
+        return dt.datetime(*pick.choice([(2026, 3, 1), (2026, 3, 2), (1969, 12, 31)]), pick.randrange(4),
+                           pick.choice([0, 30]), tzinfo=dt.timezone.utc)
+
+    moves = [(k, None, json.dumps({"code": pick.choice("AB"), "latitude": str(k)}), k % 2, moment()) for k in range(25)]
+    rows = []
+    for k in range(150):
+        time = moment().strftime("%Y-%m-%dT%H:%M:%SZ") if k % 7 else "no time"
+        rows.append((k, pick.choice(["A", "B", "C", None]), json.dumps(
+            {"type_measuring": "T", "measuring": k, "date_measuring": time})))
+    rows += [(200, "A", "{"), (201, "A", '{"type_measuring":"T"}')]
+    for batch, part in enumerate((rows[:90], rows[60:], rows[60:])):
+        path = jobs.located_readings_job(make_log(spark, part), make_log(spark, moves), str(tmp_path),
+                                         min(batch, 1))["located_readings"]
+    found = {r.seq: r for r in spark.read.parquet(path).collect()}
+    assert len(found) == spark.read.parquet(path).count() == 151 and found[201].measuring is None
+    for k, key, value in rows[:150]:
+        time = json.loads(value)["date_measuring"]
+        time = None if time == "no time" else dt.datetime.fromisoformat(time)
+        known = [(at, p, s, json.loads(v)["latitude"]) for s, _, v, p, at in moves
+                 if time and at <= time and json.loads(v)["code"] == key]
+        assert (found[k].code, found[k].latitude) == (key, max(known)[3] if known else None)
+        assert (found[k].measured is None) == (time is None) and found[k].longitude is None
+
+
+def test_daily_balances_are_restated(spark, tmp_path):
+    pick = random.Random(7)
+    rows = []
+    for k in range(200):
+        arrival = dt.datetime(2026, 3, 1 + k // 40, pick.randrange(24), tzinfo=dt.timezone.utc)
+        day = pick.choice(["2026-03-01", "2026-03-02", "1969-12-31"])
+        rows.append((k, pick.choice("AB"), json.dumps(
+            {"type_measuring": "Q", "measuring": k + 0.5, "date_measuring": f"{day}T0{k % 10}:00:00Z"}), 0, arrival))
+    nights = [rows[:80], rows[80:120], rows[120:], rows[120:]]
+    for night, part in enumerate(nights):
+        path = jobs.daily_balances_job(make_log(spark, part), str(tmp_path), min(night, 2))
+    expected = []
+    for code in "AB":
+        for day in ("2026-03-01", "2026-03-02", "1969-12-31"):
+            own = [(r[4].date(), r[0], json.loads(r[2])["date_measuring"]) for r in rows if r[1] == code and day in r[2]]
+            for version, date in enumerate(sorted({r[0] for r in own}), 1):
+                known = [r for r in own if r[0] <= date]
+                expected.append((code, dt.date.fromisoformat(day), date, version, len(known),
+                                 sum(r[1] for r in known), max(r[2] for r in known)))
+    assert sorted(map(tuple, spark.read.parquet(path).drop("batch_id").collect())) == sorted(expected)
+
+
+def test_medians_of_frequent_values(spark):
+    pick = random.Random(8)
+    groups = {"constant": [3.0] * 300, "even": [1.0, 2.0], "one": [7.0], "many": [float(pick.randrange(9)) for _ in range(301)],
+              "halves": [1.0] * 50 + [2.0] * 50}
+    rows = [(g, v) for g, values in groups.items() for v in values]
+    for accuracy in (10, 10_000):
+        found = sketches.exact_group_quantile(spark.createDataFrame(rows, "g string, v double"), "g", "v", 0.5, accuracy)
+        assert {r.g: r.quantile for r in found.collect()} == {g: statistics.median(v) for g, v in groups.items()}
