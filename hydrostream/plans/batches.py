@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hydrostream.operators import balances, records, tables
 from hydrostream.operators.readings import route_tags
 from hydrostream.sinks import files, state
-from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG, distinct_records
+from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG, distinct_records, spread
 
 QUARANTINE = "quarantine"
 REJECTS = ("source string, partition int, seq bigint, key string, value string, arrival timestamp, reason string, "
@@ -59,14 +59,16 @@ def registry_table(root: str) -> state.StateTable:
 
 
 @contextmanager
-def fresh_readings(readings: DataFrame, root: str, batch: int) -> Iterator[DataFrame]:
+def fresh_readings(readings: DataFrame, root: str, batch: int, payload: bool = True) -> Iterator[DataFrame]:
     """The batch's decoded measurements, each record once and none of an earlier batch.
 
     They are kept while the block runs, and marked as seen when it ends well.
+    Without ``payload`` they lack the document, which balances don't need.
     """
-    decoded = distinct_records(records.decode_readings(readings).select(
-        F.lit(MEASURING_LOG).alias("log"), "partition", "seq", "key", "value", "arrival", "reason",
-        "type_measuring", F.when(F.col("has_measuring"), F.col("measuring")).alias("measuring"), "measuring_int", "date_valid", "measured"))
+    decoded = distinct_records(records.decode_readings(spread(readings)).select(
+        F.lit(MEASURING_LOG).alias("log"), "partition", "seq", "key", *(["value"] if payload else []), "arrival",
+        "reason", "type_measuring", F.when(F.col("has_measuring"), F.col("measuring")).alias("measuring"),
+        "measuring_int", "date_valid", "measured"))
     seen = seen_table(root)
     fresh = state.unseen(decoded, seen, batch).persist()
     try:

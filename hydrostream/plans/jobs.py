@@ -115,7 +115,7 @@ def daily_balances_job(measuring_log: DataFrame, out_dir: str, night: int = 0) -
         os.path.join(out_dir, "state", "daily"),
         "key string, day date, n bigint, total bigint, latest timestamp, versions bigint",
         {"n": F.sum, "total": F.sum, "latest": F.max, "versions": F.sum})
-    with batches.fresh_readings(measuring_log, out_dir, night) as fresh:
+    with batches.fresh_readings(measuring_log, out_dir, night, payload=False) as fresh:
         flows = batches.keyed_flows(fresh, "arrival").withColumn("day", F.to_date("measured"))
         earlier = published.before(flows.sparkSession, night, flows)
         files.append_batch(history.daily_versions(flows, earlier), path, night)

@@ -96,7 +96,7 @@ def start_late_readings(readings: DataFrame, out_path: str, checkpoint: str, tri
     """Append valid readings that came more than ``hours`` after they were measured."""
     def process(batch: DataFrame, number: int) -> None:
         micros = F.unix_micros("arrival") - F.unix_micros("measured")
-        with batches.fresh_readings(batch, _tables(checkpoint), number) as fresh:
+        with batches.fresh_readings(batch, _tables(checkpoint), number, payload=False) as fresh:
             late = fresh.where(F.col("reason").isNull() & F.col("date_valid")
                                & (micros > F.lit(int(hours * 3600 * 1_000_000))))
             files.append_batch(late.select(
@@ -112,7 +112,7 @@ def start_station_balance(readings: DataFrame, table_path: str, checkpoint: str,
     """
     def process(batch: DataFrame, number: int) -> None:
         root = _tables(checkpoint)
-        with batches.fresh_readings(batch, root, number) as fresh:
+        with batches.fresh_readings(batch, root, number, payload=False) as fresh:
             flows = batches.keyed_flows(fresh)
             batches.totals_table(root).add(balances.key_totals(flows), number)
             codes = flows.select(F.col("key").alias("code")).distinct()
@@ -124,7 +124,7 @@ def start_running_balance(readings: DataFrame, out_path: str, checkpoint: str, t
     """Append one balance row per flow reading, going on from earlier micro-batches."""
     def process(batch: DataFrame, number: int) -> None:
         root = _tables(checkpoint)
-        with batches.fresh_readings(batch, root, number) as fresh:
+        with batches.fresh_readings(batch, root, number, payload=False) as fresh:
             flows = batches.keyed_flows(fresh)
             batches.write_balance_log(flows, root, out_path, number)
             batches.totals_table(root).add(balances.key_totals(flows), number)
@@ -138,7 +138,7 @@ def start_geo_balances(readings: DataFrame, registry: DataFrame, table_path: str
     def process(batch: DataFrame, number: int) -> None:
         root = _tables(checkpoint)
         measured, registered = parted(batch)
-        with batches.fresh_readings(measured, root, number) as fresh:
+        with batches.fresh_readings(measured, root, number, payload=False) as fresh:
             flows = batches.keyed_flows(fresh)
             batches.totals_table(root).add(balances.key_totals(flows), number)
             batches.write_geo_balances(flows, registered, root, table_path, number)
