@@ -195,22 +195,3 @@ def station_last_seen(measuring_log: DataFrame) -> DataFrame:
         F.max("measured").alias("last_measured"),
         F.array_sort(F.collect_set("type_measuring")).alias("types"))
     return agg.withColumnRenamed("key", "code")
-
-
-def station_moves(registry_log: DataFrame) -> DataFrame:
-    """First registration and every later change of coordinates per station."""
-    versions = tables.registry_versions(registry_log)
-    versions = distinct_records(versions)
-    order = Window.partitionBy("code").orderBy("arrival", "partition", "seq")
-    with_prev = versions.select(
-        "*", F.lag("latitude").over(order).alias("prev_latitude"),
-        F.lag("longitude").over(order).alias("prev_longitude"),
-        F.row_number().over(order).alias("_n"))
-    changed = (~F.col("latitude").eqNullSafe(F.col("prev_latitude"))
-               | ~F.col("longitude").eqNullSafe(F.col("prev_longitude")))
-    return with_prev.where((F.col("_n") == 1) | changed).select(
-        "code", F.when(F.col("_n") == 1, "registered").otherwise("moved").alias("kind"),
-        "partition", "seq", "arrival",
-        F.when(F.col("_n") > 1, F.col("prev_latitude")).alias("prev_latitude"),
-        F.when(F.col("_n") > 1, F.col("prev_longitude")).alias("prev_longitude"),
-        "latitude", "longitude")

@@ -27,8 +27,8 @@ REJECTS = ("source string, partition int, seq bigint, key string, value string,
            "batch_id int")
 ROUTES = ("output string, partition int, seq bigint, key string, value string, arrival timestamp, reason string, "
           "batch_id int")
-BALANCES = ("key string, value string, code string, partition int, seq bigint, count bigint, measuring bigint, date_measuring string, "
-            "batch_id int")
+BALANCES = ("key string, value string, code string, partition int, seq bigint, count bigint, measuring bigint, "
+            "date_measuring string, batch_id int")
 GEO = ("code string, count bigint, measuring bigint, date_measuring string, "
        "location struct<lat: string, lon: string>, version int")
 #: Topic that each output of the application is published to.
@@ -83,6 +83,12 @@ def keyed_flows(fresh: DataFrame, *columns: str) -> DataFrame:
         "partition", "seq", "key", "measuring_int", "measured", *columns)
 
 
+def rejected(fresh: DataFrame) -> DataFrame:
+    """The invalid records among decoded ones, with their source and reason."""
+    return fresh.where(F.col("reason").isNotNull()).select(
+        F.col("log").alias("source"), "partition", "seq", "key", "value", "arrival", "reason")
+
+
 def write_routes(fresh: DataFrame, path: str, batch: int) -> None:
     """Append flow and high-pH readings and the invalid records, split by ``output``."""
     outputs = F.when(F.col("reason").isNotNull(), F.array(F.lit(QUARANTINE))).otherwise(route_tags())

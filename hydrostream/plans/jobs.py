@@ -20,7 +20,6 @@ from hydrostream.schemas import GEO_BALANCE
 from hydrostream.sinks import files, state
 from hydrostream.sources.logs import distinct_records
 
-REJECTED = ["partition", "seq", "key", "value", "arrival", "reason"]
 ENVELOPE_DDL = "partition int, seq bigint, key string, value string, arrival timestamp"
 
 
@@ -96,13 +95,30 @@ def located_readings_job(measuring_log: DataFrame, registry_log: DataFrame, out_
         readings = fresh.where(F.col("reason").isNull()).select(
             "partition", "seq", F.col("key").alias("code"), "measured", "type_measuring", "measuring")
         files.append_batch(history.located(readings, registry_log), paths["located_readings"], batch)
-        rejects = fresh.where(F.col("reason").isNotNull()).select(F.col("log").alias("source"), *REJECTED)
-        registered = records.registry_rejects(registry_log).select(F.lit("registry_log").alias("source"), *REJECTED)
-        files.append_batch(rejects, os.path.join(paths[QUARANTINE], "measuring_log"), batch)
+        registered = records.registry_rejects(registry_log).select(F.lit("registry_log").alias("source"), "*")
+        files.append_batch(batches.rejected(fresh), os.path.join(paths[QUARANTINE], "measuring_log"), batch)
         files.append_batch(registered, os.path.join(paths[QUARANTINE], "registry_log"), 0)
     return paths
 
 
+def station_history_job(registry_log: DataFrame, assets: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the station dimension from both registers whole, and the undecodable registrations.
+
+    Running it again without new input leaves the table as it is.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("station_history", QUARANTINE)}
+    files.append_batch(history.station_periods(registry_log, assets), paths["station_history"], 0)
+    files.append_batch(records.registry_rejects(registry_log), paths[QUARANTINE], 0)
+    return paths
+
+
+def backfill_balances(past: DataFrame, root: str, rejects_path: str) -> None:
+    """Take the readings of the past as batch 0, of which only the stations' totals stay."""
+    with batches.fresh_readings(past, root, 0) as fresh:
+        batches.totals_table(root).add(balances.key_totals(batches.keyed_flows(fresh)), 0)
+        files.append_batch(batches.rejected(fresh), rejects_path, 0)
+
+
 def daily_balances_job(measuring_log: DataFrame, out_dir: str, night: int = 0) -> str:
     """Publish the daily flow balances that a night's arrivals changed, as new versions.
 

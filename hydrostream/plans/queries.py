@@ -29,6 +29,12 @@ def registry_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, REGISTRY_LOG))
 
 
+def station_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of the asset register."""
+    configure_session(spark)
+    return spark.read.parquet(table_path(tables_dir, "station_assets"))
+
+
 def consumer_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure_session(spark)
     return read_commits(spark, table_path(tables_dir, CONSUMER_COMMITS_TABLE))

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostream.operators import accounts, graph, models, quality, sketches, stations, water
-from hydrostream.plans.queries import measuring_log, registry_log
+from hydrostream.operators import accounts, graph, history, models, quality, sketches, stations, water
+from hydrostream.plans.queries import measuring_log, registry_log, station_assets
 from hydrostream.session import checkpoint_root
-from hydrostream.sources.logs import table_path
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +62,7 @@ def station_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_moves(registry_log(spark, tables_dir))
+    return history.station_moves(registry_log(spark, tables_dir))
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +128,7 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow balances per network region and kind of station, for the water accounts."""
-    assets = spark.read.parquet(table_path(tables_dir, "station_assets"))
-    return accounts.network_balances(measuring_log(spark, tables_dir), assets)
+    return accounts.network_balances(measuring_log(spark, tables_dir), station_assets(spark, tables_dir))
 
 
 def flow_balance_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from hydrostream.operators import offsets, records
 from hydrostream.plans import jobs
-from hydrostream.plans.queries import consumer_commits, measuring_log, registry_log
+from hydrostream.plans.queries import (
+    consumer_commits, measuring_log, registry_log, station_assets,
+)
 from hydrostream.session import work_dir
 from hydrostream.sinks import files
 
@@ -173,3 +175,10 @@ def daily_balance_restatements(spark: SparkSession, tables_dir: str, split: str
     jobs.daily_balances_job(log.where(F.col("arrival") < cut), out, 0)
     path = jobs.daily_balances_job(log.where(F.col("arrival") >= cut), out, 1)
     return spark.read.parquet(path).drop("batch_id")
+
+
+def station_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each station's place, kind and network stayed the same."""
+    paths = jobs.station_history_job(registry_log(spark, tables_dir), station_assets(spark, tables_dir),
+                                     work_dir(spark, "station_history_job"))
+    return spark.read.parquet(paths["station_history"]).drop("batch_id")

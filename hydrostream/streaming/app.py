@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostream.session import configure_session, work_dir
-from hydrostream.plans import batches
+from hydrostream.plans import batches, jobs
+from hydrostream.plans.queries import measuring_log
 from hydrostream.sinks import files
 from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG, read_log_stream
 from hydrostream.streaming import queries as Q
@@ -164,3 +165,27 @@ def publish_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                         log_stream(spark, tables_dir, REGISTRY_LOG), root, send=land).awaitTermination()
     landed = spark.read.schema("key string, value string, batch_id int, topic string").parquet(topics)
     return last_of_each(landed.withColumnRenamed("batch_id", "batch"), "topic", batches.TOPICS["geo"])
+
+
+def backfill_then_stream_job(spark: SparkSession, tables_dir: str,
+                             handover: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """The balance log of a stream that goes on from history processed in batch.
+
+    Each log partition is handed over at its first record that arrived at or
+    after ``handover``.
+    """
+    configure_session(spark)
+    root = work_dir(spark, "backfill_then_stream_job")
+    log = measuring_log(spark, tables_dir)
+    # One row per log partition; a stream can't compute it, so it is written first.
+    log.groupBy("partition").agg(F.min(F.when(
+        F.col("arrival") >= F.to_timestamp(F.lit(handover)), F.col("seq"))).alias("position")).write.parquet(
+        os.path.join(root, "positions"))
+    positions = spark.read.parquet(os.path.join(root, "positions"))
+    streamed = F.coalesce(F.col("seq") >= F.col("position"), F.lit(False))
+    jobs.backfill_balances(log.join(positions, "partition").where(~streamed).select(*log.columns), root,
+                           os.path.join(root, batches.QUARANTINE))
+    rest = log_stream(spark, tables_dir, MEASURING_LOG).join(positions, "partition").where(streamed)
+    Q.start_after_backfill(rest.select(*log.columns), root).awaitTermination()
+    return spark.read.schema(batches.BALANCES).parquet(os.path.join(root, "balance_log")).select(
+        "code", "seq", "count", "measuring", "date_measuring")

@@ -87,8 +87,7 @@ def start_quarantine(readings: DataFrame, registry: DataFrame, out_path: str, ch
         measured, registered = parted(batch)
         rejects = batches.registry_rejects(registered, _tables(checkpoint), number)
         with batches.fresh_readings(measured, _tables(checkpoint), number) as fresh:
-            invalid = fresh.where(F.col("reason").isNotNull()).select(F.col("log").alias("source"), *rejects.columns[1:])
-            files.append_batch(invalid.unionByName(rejects), out_path, number)
+            files.append_batch(batches.rejected(fresh).unionByName(rejects), out_path, number)
     return _each_batch(both_logs(readings, registry), checkpoint, process, trigger)
 
 
@@ -131,6 +130,21 @@ def start_running_balance(readings: DataFrame, out_path: str, checkpoint: str, t
     return _each_batch(readings, checkpoint, process, trigger)
 
 
+def start_after_backfill(readings: DataFrame, root: str, trigger=None):
+    """Stream the balance log on from what ``jobs.backfill_balances`` left under ``root``.
+
+    Appends ``balance_log`` and ``quarantine`` there.  The past was batch 0, so
+    micro-batches count from 1.
+    """
+    def process(batch: DataFrame, number: int) -> None:
+        with batches.fresh_readings(batch, root, number + 1) as fresh:
+            flows = batches.keyed_flows(fresh)
+            batches.write_balance_log(flows, root, os.path.join(root, "balance_log"), number + 1)
+            batches.totals_table(root).add(balances.key_totals(flows), number + 1)
+            files.append_batch(batches.rejected(fresh), os.path.join(root, batches.QUARANTINE), number + 1)
+    return _each_batch(readings, checkpoint_of(root, "balance_log"), process, trigger)
+
+
 def start_geo_balances(readings: DataFrame, registry: DataFrame, table_path: str,
                        checkpoint: str, trigger=None):
     """Keep geo balances current as either side changes; a micro-batch writes

@@ -9,9 +9,10 @@ import statistics
 from conftest import make_log
 from pyspark.sql import functions as F
 
-from hydrostream.operators import balances, sketches
-from hydrostream.plans import batches, jobs
+from hydrostream.operators import balances, history, sketches
+from hydrostream.plans import batches, jobs, queries
 from hydrostream.sinks import files, state
+from hydrostream.streaming import app
 
 
 def flow(value, day=1):
@@ -164,3 +165,57 @@ def test_medians_of_frequent_values(spark):
     for accuracy in (10, 10_000):
         found = sketches.exact_group_quantile(spark.createDataFrame(rows, "g string, v double"), "g", "v", 0.5, accuracy)
         assert {r.g: r.quantile for r in found.collect()} == {g: statistics.median(v) for g, v in groups.items()}
+
+
+def test_station_periods_and_moves(spark, tmp_path):
+    """Registrations and asset changes at equal times, with nulls and copies; all made up."""
+    pick = random.Random(9)
+
+    def moment():
+        return dt.datetime(2026, pick.randrange(1, 7), pick.choice([1, 2]), tzinfo=dt.timezone.utc)
+
+    moves = [(k, None, json.dumps({"code": pick.choice("ABC"), "latitude": pick.choice(["1", "2", None])}), k % 2,
+              moment()) for k in range(40)]
+    changes = [(k, pick.choice(["A", "B", "D", None]), pick.choice(["well", None]), pick.choice("NM"), moment())
+               for k in range(30)]
+    assets = spark.createDataFrame(changes + changes[:5], "change_id long, code string, kind string, network string, "
+                                                          "changed_at timestamp")
+    log = make_log(spark, moves + moves[:5])
+    for _ in range(2):
+        path = jobs.station_history_job(log, assets, str(tmp_path))["station_history"]
+    expected, moved = [], []
+    for code in "ABCD":
+        own = sorted((at, p, s, json.loads(v)["latitude"]) for s, _, v, p, at in moves if json.loads(v)["code"] == code)
+        entries = sorted((at, k, kind, network) for k, c, kind, network, at in changes if c == code)
+        periods = []
+        for time in sorted({r[0] for r in own + entries}):
+            place = [r for r in own if r[0] <= time][-1:] or [(None,) * 4]
+            entry = [r for r in entries if r[0] <= time][-1:] or [(None,) * 4]
+            now = (place[0][3], None, entry[0][2], entry[0][3])
+            if not periods or periods[-1][1] != now:
+                periods.append((time, now))
+        ends = [p[0] for p in periods[1:]] + [None]
+        expected += [(code, time, end, *now) for (time, now), end in zip(periods, ends)]
+        moved += [(code, r[2]) for k, r in enumerate(own) if not k or own[k - 1][3] != r[3]]
+    times = [F.col(c).cast("long").alias(c) for c in ("valid_from", "valid_to")]
+    found = spark.read.parquet(path).select("code", *times, "latitude", "longitude", "kind", "network")
+
+    def seconds(time):
+        return None if time is None else int(time.timestamp())
+
+    assert set(map(tuple, found.collect())) == {(r[0], seconds(r[1]), seconds(r[2]), *r[3:]) for r in expected}
+    assert found.count() == len(expected)
+    assert sorted((r.code, r.seq) for r in history.station_moves(log).collect()) == sorted(moved)
+
+
+def test_stream_goes_on_from_history(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    found = {(r.code, r.seq): r for r in app.backfill_then_stream_job(spark, tables).collect()}
+    log = queries.measuring_log(spark, tables)
+    first = {r.partition: r.seq for r in log.where("arrival >= '2026-03-16'").groupBy("partition").agg(
+        F.min("seq").alias("seq")).collect()}
+    whole = balances.running_balance_changes(log).collect()
+    expected = {(r.code, r.seq): (r["count"], r.measuring, r.date_measuring)
+                for r in whole if r.seq >= first.get(r.partition, 10 ** 18)}
+    assert {k: (r["count"], r.measuring, r.date_measuring) for k, r in found.items()} == expected
+    assert 0 < len(found) < len(whole)
