@@ -17,8 +17,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostream.operators import balances, records, tables
+from hydrostream.operators import balances, records, repair, tables
 from hydrostream.operators.readings import route_tags
+from hydrostream.schemas import ENVELOPE_COLUMNS
 from hydrostream.sinks import files, state
 from hydrostream.sources.logs import MEASURING_LOG, REGISTRY_LOG, distinct_records, spread
 
@@ -59,14 +60,16 @@ def registry_table(root: str) -> state.StateTable:
 
 
 @contextmanager
-def fresh_readings(readings: DataFrame, root: str, batch: int, payload: bool = True) -> Iterator[DataFrame]:
+def fresh_readings(readings: DataFrame, root: str, batch: int, payload: bool = True,
+                   origin: str = "") -> Iterator[DataFrame]:
     """The batch's decoded measurements, each record once and none of an earlier batch.
 
     They are kept while the block runs, and marked as seen when it ends well.
     Without ``payload`` they lack the document, which balances don't need.
+    Records of another ``origin`` have offsets of their own.
     """
     decoded = distinct_records(records.decode_readings(spread(readings)).select(
-        F.lit(MEASURING_LOG).alias("log"), "partition", "seq", "key", *(["value"] if payload else []), "arrival",
+        F.lit(origin + MEASURING_LOG).alias("log"), "partition", "seq", "key", *(["value"] if payload else []), "arrival",
         "reason", "type_measuring", F.when(F.col("has_measuring"), F.col("measuring")).alias("measuring"),
         "measuring_int", "date_valid", "measured"))
     seen = seen_table(root)
@@ -136,11 +139,11 @@ def write_geo_balances(flows: DataFrame, registry: DataFrame, root: str, path: s
     files.write_version(rows, path, batch)
 
 
-def registry_rejects(registry: DataFrame, root: str, batch: int) -> DataFrame:
+def registry_rejects(registry: DataFrame, root: str, batch: int, origin: str = "") -> DataFrame:
     """The batch's registry records that can't be decoded, each once; all are marked as seen."""
     seen = state.seen_offsets(os.path.join(root, "state", "seen-registry"))
-    fresh = state.unseen(records.registry_rejects(registry).withColumn("log", F.lit(REGISTRY_LOG)), seen, batch)
-    state.mark_seen(registry.withColumn("log", F.lit(REGISTRY_LOG)), seen, batch)
+    fresh = state.unseen(records.registry_rejects(registry).withColumn("log", F.lit(origin + REGISTRY_LOG)), seen, batch)
+    state.mark_seen(registry.withColumn("log", F.lit(origin + REGISTRY_LOG)), seen, batch)
     return fresh.select(F.col("log").alias("source"), "partition", "seq", "key", "value", "arrival", "reason")
 
 
@@ -171,16 +174,40 @@ def publish(spark: SparkSession, root: str, batch: int, send: Callable[[DataFram
     send(rows.repartition("topic", "key", apart).sortWithinPartitions("topic", "key", "seq").drop("seq"), batch)
 
 
-def run_application(readings: DataFrame, registry: DataFrame, root: str, batch: int) -> None:
+def run_application(readings: DataFrame, registry: DataFrame, root: str, batch: int, origin: str = "") -> None:
     """Route the batch, continue the balance log and keep the geo balances current.
 
     Writes ``routes``, ``balance_log``, ``geo`` and ``registry_rejects`` under
     ``root``.
     """
-    with fresh_readings(readings, root, batch) as fresh:
+    with fresh_readings(readings, root, batch, origin=origin) as fresh:
         write_routes(fresh, os.path.join(root, "routes"), batch)
         flows = keyed_flows(fresh)
         write_balance_log(flows, root, os.path.join(root, "balance_log"), batch)
         totals_table(root).add(balances.key_totals(flows), batch)
         write_geo_balances(flows, registry, root, os.path.join(root, "geo"), batch)
-        files.append_batch(registry_rejects(registry, root, batch), os.path.join(root, "registry_rejects"), batch)
+        files.append_batch(registry_rejects(registry, root, batch, origin), os.path.join(root, "registry_rejects"), batch)
+
+
+def application_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid records of both logs that the application set aside, with their reason."""
+    readings = spark.read.schema(ROUTES).parquet(os.path.join(root, "routes")).where(
+        F.col("output") == QUARANTINE).withColumn("source", F.lit(MEASURING_LOG))
+    registry = spark.read.schema(REJECTS).parquet(os.path.join(root, "registry_rejects"))
+    columns = [c for c in registry.columns if c != "batch_id"]
+    return readings.select(columns).unionByName(registry.select(columns))
+
+
+def repair_rejects(spark: SparkSession, root: str, batch: int) -> None:
+    """Mend what the application set aside before ``batch`` and run that as its next batch.
+
+    Writes ``repairs`` under ``root``: every record set aside so far, with its
+    mended value or null.  A record once repaired isn't processed again.
+    """
+    path = os.path.join(root, "repairs")
+    files.append_batch(repair.repaired(application_rejects(spark, root)), path, batch)
+    mended = spark.read.parquet(f"{path}/batch_id={batch}").where("repaired is not null").withColumn(
+        "value", F.col("repaired"))
+    readings, registry = (mended.where(F.col("source") == log).select(*ENVELOPE_COLUMNS)
+                          for log in (MEASURING_LOG, REGISTRY_LOG))
+    run_application(readings, registry, root, batch, origin="repaired ")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostream.operators import offsets, records
-from hydrostream.plans import jobs
+from hydrostream.plans import batches, jobs
 from hydrostream.plans.queries import (
     consumer_commits, measuring_log, registry_log, station_assets,
 )
@@ -182,3 +182,12 @@ def station_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = jobs.station_history_job(registry_log(spark, tables_dir), station_assets(spark, tables_dir),
                                      work_dir(spark, "station_history_job"))
     return spark.read.parquet(paths["station_history"]).drop("batch_id")
+
+
+def repair_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the records that the application set aside, after a batch of repairs."""
+    root = work_dir(spark, "repair_rejects_job")
+    batches.run_application(measuring_log(spark, tables_dir), registry_log(spark, tables_dir), root, 0)
+    batches.repair_rejects(spark, root, 1)
+    return spark.read.parquet(os.path.join(root, "repairs")).select(
+        "source", "partition", "seq", "key", "reason", "repaired")

@@ -114,15 +114,6 @@ def run_reading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def application_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid records of both logs that the application set aside, with their reason."""
-    readings = spark.read.schema(batches.ROUTES).parquet(os.path.join(root, "routes")).where(
-        F.col("output") == batches.QUARANTINE).withColumn("source", F.lit(MEASURING_LOG))
-    registry = spark.read.schema(batches.REJECTS).parquet(os.path.join(root, "registry_rejects"))
-    columns = [c for c in registry.columns if c != "batch_id"]
-    return readings.select(columns).unionByName(registry.select(columns))
-
-
 def application_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The application's outputs as (output, key, value) rows.
 

@@ -219,3 +219,28 @@ def test_stream_goes_on_from_history(spark, data_dir):
                 for r in whole if r.seq >= first.get(r.partition, 10 ** 18)}
     assert {k: (r["count"], r.measuring, r.date_measuring) for k, r in found.items()} == expected
     assert 0 < len(found) < len(whole)
+
+
+def test_repaired_records_are_processed_once(spark, tmp_path):
+    """The faults are made up, one of each kind."""
+    good = '{"type_measuring":"Q","measuring":5,"date_measuring":"2026-03-01T00:00:00Z"}'
+    late = good.replace("00Z", "00.250+01:30")
+    cases = [(good + "}", good), (good[:-1] + ", }", good[:-1] + " }"), (good.replace('"', "'"), good), (good[:-1], None),
+             (late, good.replace("03-01T00:00:00Z", "02-28T22:30:00.250Z")), (late + "}", good.replace(
+                 "03-01T00:00:00Z", "02-28T22:30:00.250Z")), (good.replace("00Z", "00-19:00"), None),
+             (good.replace("T00:00:00Z", ""), None), (None, None), ('{"measuring":1}', None), ("", None),
+             (good.replace("00Z", "00-18:00"), good.replace("T00:00:00Z", "T18:00:00Z"))]
+    places = [(1, "A", '{"code":"A","latitude":"1","longitude":"2",}'), (2, "A", "[")]
+    root = str(tmp_path)
+    batches.run_application(make_log(spark, [(k, "A", c[0]) for k, c in enumerate(cases)]), make_log(spark, places), root, 0)
+    for batch in (1, 2, 2):
+        batches.repair_rejects(spark, root, batch)
+    found = spark.read.parquet(f"{root}/repairs/batch_id=1").collect()
+    assert {r.seq: r.repaired for r in found if r.source == "measuring_log"} == {k: c[1] for k, c in enumerate(cases)}
+    assert {r.seq: r.repaired for r in found if r.source == "registry_log"} == {1: places[0][2].replace(",}", "}"), 2: None}
+    written = batches.written_documents(spark, root)
+    mended = [k for k, c in enumerate(cases) if c[1]]
+    assert sorted(r.seq for r in written.where("output = 'flow'").collect()) == mended
+    last = written.where("output = 'geo'").orderBy(F.desc("batch")).first().value
+    assert json.loads(last) == {"code": "A", "count": len(mended), "measuring": 5 * len(mended),
+                                "date_measuring": "2026-03-01T18:00:00Z", "location": {"lat": "1", "lon": "2"}}

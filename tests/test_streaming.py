@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from hydrostream.plans import batches
 from hydrostream.schemas import ENVELOPE
 from hydrostream.sinks import files
 from hydrostream.sources.logs import read_log_stream
@@ -90,7 +91,7 @@ def test_application_resumes_and_sets_invalid_records_aside(spark, tmp_path):
     assert found.where("output = 'geo'").first().value == (
         '{"code":"A","count":2,"measuring":5,"date_measuring":"2026-03-01T10:00:00Z",'
         '"location":{"lat":"1","lon":"2"}}')
-    assert sorted((r.source, r.seq, r.reason) for r in app.application_rejects(spark, root).collect()) == [
+    assert sorted((r.source, r.seq, r.reason) for r in batches.application_rejects(spark, root).collect()) == [
         ("measuring_log", 1, "bad_json"), ("registry_log", 1, "bad_json"), ("registry_log", 2, "null_value")]
 
 
