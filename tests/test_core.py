@@ -53,7 +53,7 @@ def test_station_balance_is_last_running_row(spark):
 def test_rows_landed_twice_count_once(spark):
     log = make_log(spark, READINGS + [READINGS[0]])
     got = {r.code: r["count"] for r in balances.station_balance(log).collect()}
-    assert got["KD12"] == 3
+    assert got["VA000001"] == 3
 
 
 def test_geo_documents(spark):
@@ -66,8 +66,8 @@ def test_geo_documents(spark):
 def test_latest_registry_replaces_whole_row(spark):
     reg = make_log(spark, REGISTRY)
     got = {r.code: (r.latitude, r.longitude) for r in tables.latest_registry(reg).collect()}
-    assert got == {"KD12": ("43.2000000", "-3.1000000"), "NB11": ("43.1064513", None),
-                   "OK01": ("43.2867715", "-2.6894431")}
+    assert got == {"VA000001": ("12.6000000", "-45.3000000"), "VA000002": ("12.7500003", None),
+                   "RB000010": ("13.1000005", "-46.1000006")}
 
 
 def test_field_text_keeps_number_as_written(spark):

@@ -75,10 +75,10 @@ def test_accounts(spark):
 
 
 def test_number_text_is_the_fields_own(spark):
-    values = ['{"probe":{"code":7},"code":8.50}', '{"a":"\\"code\\":1","code":43.1745510}', '{"code":1,"code":2e0}']
+    values = ['{"probe":{"code":7},"code":8.50}', '{"a":"\\"code\\":1","code":12.5000010}', '{"code":1,"code":2e0}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
     text = json_fields.field_as_text("value", json_fields.parse_wrapped("value"), "code")
-    assert [r[0] for r in df.select(text).collect()] == ["8.50", "43.1745510", "2e0"]
+    assert [r[0] for r in df.select(text).collect()] == ["8.50", "12.5000010", "2e0"]
 
 
 def test_time_ends_with_its_zone(spark):
