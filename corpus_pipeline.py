@@ -15,7 +15,7 @@ from hydrostream.llm.tokens import default_tokenizer
 
 SEQUENCE_TOKENS = 2048
 #: Shorter than nearly every stretch of 50 words.
-PASSAGE_BYTES = 200
+PASSAGE_BYTES = 250
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
