@@ -37,6 +37,22 @@ def test_copies_are_found_much_later(spark, tmp_path):
     assert bits == len(known)
 
 
+def test_blocks_read_whole_need_no_bitmap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FULL_EVERY", 2)
+    seen, known = state.seen_offsets(str(tmp_path)), set()
+    size = state.BLOCK_OFFSETS  # the second block holds offsets 1 to size
+    for batch, (first, end) in enumerate([(1, 20_000), (20_000, size + 6), (0, size + 9), (5, 7), (size - 1, size + 12)]):
+        table = spark.range(first, end).select(F.lit("m").alias("log"), F.lit(0).alias("partition"), F.col("id").alias("seq"))
+        fresh = state.unseen(table, seen, batch)
+        assert {r.seq for r in fresh.collect()} == set(range(first, end)) - known
+        state.mark_seen(fresh, seen, batch)
+        known |= set(range(first, end))
+    for full in (1, 2):
+        rows = {r.block: r for r in spark.read.parquet(f"{tmp_path}/full={full}").collect()}
+        assert rows[1].every and rows[1].bits is None
+        assert not rows[2].every and rows[2].bits is not None
+
+
 def test_balance_log_goes_on_and_keeps_its_order(spark, tmp_path):
     pick = random.Random(5)
     rows = [(k, pick.choice("AAAB"), flow(pick.randint(1, 99), pick.randint(1, 28))) for k in range(90)]
