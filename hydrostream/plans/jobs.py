@@ -45,13 +45,10 @@ def route_readings_job(measuring_log: DataFrame, out_dir: str, batch_id: str = "
     """
     if fail_on_invalid:
         require_valid(records.validate_records(measuring_log))
-    decoded = distinct_records(records.decode_readings(measuring_log).select(
-        "partition", "seq", "key", "value", "arrival", "reason", "type_measuring",
-        "measuring"))
     outputs = F.when(F.col("reason").isNotNull(), F.array(F.lit(QUARANTINE))) \
         .otherwise(route_tags())
-    rows = decoded.select(F.explode(outputs).alias("output"),
-                          "partition", "seq", "key", "value", "arrival", "reason")
+    rows = distinct_records(records.decode_readings(measuring_log).select(
+        F.explode(outputs).alias("output"), "partition", "seq", "key", "value", "arrival", "reason"), "output")
     path = os.path.join(out_dir, "readings")
     files.append_batch(rows, path, batch_id, split_by="output")
     return {"readings": path}

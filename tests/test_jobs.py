@@ -9,6 +9,7 @@ from hydrostream.functions import instants, json_fields
 from hydrostream.operators import accounts, graph, models
 from hydrostream.plans import jobs
 from hydrostream.sinks import files
+from hydrostream.sources.logs import distinct_records
 
 
 def flow(value, code="A"):
@@ -104,3 +105,12 @@ def test_forecast_ignores_a_reset_clock(spark):
     log = make_log(spark, [r[:3] for r in rows] + [(9, "A", flow(1).replace("2026-03-01", "1970-01-01"))])
     found = models.flow_forecast(log).collect()
     assert [(r.forecast_measuring, r.days_used) for r in found] == [(100, 6)]
+
+
+def test_map_tasks_hold_no_rows_back(spark):
+    """Copies are looked for only after the rows were dealt out by record."""
+    log = make_log(spark, [(k, "A", flow(k)) for k in (1, 2)])
+    found = distinct_records(log.union(log))
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert before_shuffle and "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+    assert sorted((r.seq, r.value) for r in found.collect()) == [(1, flow(1)), (2, flow(2))]
