@@ -6,7 +6,7 @@ from conftest import make_log
 from pyspark.sql import functions as F
 
 from hydrostream.functions import instants, json_fields
-from hydrostream.operators import accounts, graph, models
+from hydrostream.operators import accounts, graph, models, records
 from hydrostream.plans import jobs
 from hydrostream.sinks import files
 from hydrostream.sources.logs import distinct_records
@@ -114,3 +114,12 @@ def test_map_tasks_hold_no_rows_back(spark):
     before_shuffle = found._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
     assert before_shuffle and "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
     assert sorted((r.seq, r.value) for r in found.collect()) == [(1, flow(1)), (2, flow(2))]
+
+
+def test_fields_are_listed_after_copies_are_gone(spark):
+    log = make_log(spark, [(1, "A", '{"measuring":1.50,"code":null}'), (2, "A", '{"a":"\\"measuring\\":3","measuring":4.0}')])
+    found = records.field_texts(log.union(log))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan.partition("Exchange")[0]
+    assert {(r.seq, r.field, r.text) for r in found.collect() if r.present} == {
+        (1, "measuring", "1.50"), (1, "code", None), (2, "measuring", "4.0")}
