@@ -166,7 +166,10 @@ def latest_balance(balance_log: DataFrame) -> DataFrame:
 
 
 def geo_documents(measuring_log: DataFrame, registry_log: DataFrame) -> DataFrame:
-    geo = tables.geo_balances(measuring_log, registry_log)
+    return with_document(tables.geo_balances(measuring_log, registry_log))
+
+
+def with_document(geo: DataFrame) -> DataFrame:
     return geo.withColumn("value", tables.geo_json(
         F.col("code"), F.col("count"), F.col("measuring"), F.col("date_measuring"),
         F.col("location")))
@@ -183,16 +186,26 @@ def geo_balance_job(spark: SparkSession, measuring_log: DataFrame, registry_log:
 
     Without ``version`` the newest arrival in the logs, in microseconds, is
     the version: logs read later give later versions, whenever they are
-    written.
+    written.  The measurements are decoded once for both outputs.
     """
     if version is None:
         version = measuring_log.select("arrival").union(registry_log.select("arrival")).agg(
             F.coalesce(F.unix_micros(F.max("arrival")), F.lit(0))).first()[0]
-    geo = geo_documents(measuring_log, registry_log)
-    gpath = os.path.join(out_dir, "geo_balances")
-    files.write_version(geo.withColumn("key", F.col("code")), gpath, version)
-    qpath = os.path.join(out_dir, QUARANTINE)
-    files.append_batch(records.quarantine(measuring_log, registry_log), qpath, version)
+    invalid = F.col("reason").isNotNull()
+    counted = ~invalid & F.col("key").isNotNull() & records.is_flow()
+    gpath, qpath = os.path.join(out_dir, "geo_balances"), os.path.join(out_dir, QUARANTINE)
+    # Only what is set aside needs its document.
+    readings = distinct_records(records.decode_readings(measuring_log).where(invalid | counted).select(
+        "partition", "seq", "key", F.when(invalid, F.col("value")).alias("value"), "arrival", "reason",
+        "measuring_int", "measured")).persist()
+    try:
+        geo = with_document(tables.geo_projection(
+            balances.balances_of(readings.where(~invalid)), tables.latest_registry(registry_log)))
+        files.write_version(geo.withColumn("key", F.col("code")), gpath, version)
+        rejects = readings.where(invalid).select("partition", "seq", "key", "value", "arrival", "reason")
+        files.append_batch(records.both_rejects(rejects, registry_log), qpath, version)
+    finally:
+        readings.unpersist()
     return {"geo_balances": gpath, QUARANTINE: qpath}
 
 

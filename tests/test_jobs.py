@@ -123,3 +123,23 @@ def test_fields_are_listed_after_copies_are_gone(spark):
     assert "Generate" in plan.partition("Exchange")[0]
     assert {(r.seq, r.field, r.text) for r in found.collect() if r.present} == {
         (1, "measuring", "1.50"), (1, "code", None), (2, "measuring", "4.0")}
+
+
+def test_geo_balance_job_decodes_once(spark, tmp_path):
+    """Every payload is decoded for one of the two outputs only, and both are whole."""
+    decoded = spark.sparkContext.accumulator(0)
+
+    def passed(rows):
+        for batch in rows:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    log = make_log(spark, [(1, "A", flow(2.5)), (2, "A", flow(3)), (3, "A", "no document"), (4, None, flow(9))])
+    registry = make_log(spark, [(1, "A", '{"code":"A","latitude":"1","longitude":"2"}'), (2, "B", "{")])
+    paths = jobs.geo_balance_job(spark, log.mapInArrow(passed, log.schema), registry, str(tmp_path), version=0)
+    assert decoded.value == 4
+    geo = spark.read.parquet(paths["geo_balances"]).collect()
+    assert [(r.code, r["count"], r.measuring, r.location.lat) for r in geo] == [("A", 2, 5, "1")]
+    rejects = spark.read.parquet(paths["quarantine"]).collect()
+    assert sorted((r.source, r.seq, r.value, r.reason) for r in rejects) == [
+        ("measuring_log", 3, "no document", "bad_json"), ("registry_log", 2, "{", "bad_json")]
