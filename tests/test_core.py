@@ -1,6 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
+from hydrostream import configure_session
 from hydrostream.operators import balances, readings, records, tables
+from hydrostream.sources.logs import distinct_records
 from tests.conftest import make_log
 from tests.fixtures import GEO_DOCUMENTS, INVALID_READINGS, READINGS, REGISTRY, RUNNING
 
@@ -56,6 +59,26 @@ def test_rows_landed_twice_count_once(spark):
     assert got["VA000001"] == 3
 
 
+@pytest.mark.parametrize("kept", [False, True])
+def test_log_is_dealt_to_several_tasks_where_one_was_asked_for(spark, kept):
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        configure_session(spark)
+        # Made-up payloads that don't compress, 10 MB in all.
+        log = spark.range(80_000).select(F.lit(0).alias("partition"), F.col("id").alias("seq"), F.concat(
+            F.sha2(F.col("id").cast("string"), 512), F.sha2((-F.col("id")).cast("string"), 512)).alias("value"))
+        rows = distinct_records(log)
+        if kept:
+            rows.persist()
+        tasks = rows.rdd.getNumPartitions()
+        assert rows.count() == 80_000
+        rows.unpersist()
+        assert 1 < tasks < 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+
+
 def test_geo_documents(spark):
     log = make_log(spark, READINGS)
     reg = make_log(spark, REGISTRY)
