@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,10 @@ def test_field_text_keeps_number_as_written(spark):
     assert got == {1: 1.2756, 2: 23.6}
     dec = records.decode_readings(log).select("seq", F.col("measuring_int")).collect()
     assert {r.seq: r.measuring_int for r in dec} == {1: 1, 2: 23}
+
+
+def test_decoding_is_compiled_into_methods_the_jvm_compiles_too(spark, tmp_path, capsys):
+    make_log(spark, READINGS).write.parquet(str(tmp_path / "log"))
+    records.decode_readings(spark.read.parquet(str(tmp_path / "log"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
